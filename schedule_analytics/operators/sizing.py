@@ -1,0 +1,22 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count that is shipped to every executor as a broadcast side.
+# A calendar of 100 years is about 36,500 rows.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap. Larger
+    inputs fall back to a shuffled join that adaptive execution may still
+    convert or split at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
