@@ -35,3 +35,12 @@ def read_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.STOP_WORDS).parquet(
         table_path(tables_dir, "title_stop_words")
     )
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path pattern matching exactly the table's file or folder.
+
+    The streaming file source lists a folder; the one-character class turns a
+    single-file table into a pattern that the source can list as well.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
