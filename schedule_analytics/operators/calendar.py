@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schedule_analytics.functions.calendar_text import parse_day_first_date, parse_int
+from schedule_analytics.operators.sizing import BROADCAST_ROW_LIMIT
 
 CALENDAR_COLUMNS = (
     "meeting_date",
@@ -68,9 +69,14 @@ def calendar_days(feed: DataFrame) -> DataFrame:
     """The calendar as the marts use it: typed, one row per date.
 
     Repeated deliveries of a day are exact copies, so removing duplicate
-    rows leaves one row per date and joins do not double any hours.
+    rows leaves one row per date and joins do not double any hours. The
+    result is marked for broadcast when the feed itself is proven small
+    (a scan that stops after the row limit), since it can only shrink.
     """
-    return type_calendar(feed).distinct()
+    days = type_calendar(feed).distinct()
+    if feed.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return F.broadcast(days)
+    return days
 
 
 def calendar_duplicate_dates(feed: DataFrame) -> DataFrame:

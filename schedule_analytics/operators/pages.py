@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from schedule_analytics import schemas
 from schedule_analytics.functions.clock import clock_is_valid, parse_clock
 from schedule_analytics.functions.html_fields import extract_records
+from schedule_analytics.session import ship_package
 from schedule_analytics.settings import FIELD_CLASSES, ITEM_CLASS
 
 BEGIN, END, TITLE, LOCATION = FIELD_CLASSES
@@ -127,6 +128,7 @@ def html_records(
     ``pages`` needs page_id, agenda, page_date and html; each row is parsed
     independently, so the work spreads over all partitions of ``pages``.
     """
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "agenda", "page_date", "html").mapInArrow(
         lambda it: _record_rows(it, container, fields), schemas.RECORDS
     )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schedule_analytics.functions.clock import duration_seconds, seconds_to_hours
-from schedule_analytics.operators.sizing import broadcast_if_bounded
 
 
 def meetings_outside_calendar(meetings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Meetings whose date has no calendar row; they drop out of calendar marts."""
-    dates = broadcast_if_bounded(calendar.select("meeting_date").distinct())
+    dates = calendar.select("meeting_date").distinct()
     return meetings.select("meeting_id", F.to_date("begin_ts").alias("meeting_date")).join(
         dates, "meeting_date", "left_anti"
     ).select("meeting_id", "meeting_date")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from schedule_analytics.functions.clock import duration_seconds, round_to_hour, seconds_to_hours
 from schedule_analytics.functions.format import safe_ratio
-from schedule_analytics.operators.sizing import broadcast_if_bounded
 from schedule_analytics.settings import WEEKDAY_LABELS
 
 MEETING_COLUMNS = ("meeting_id", "begin_ts", "end_ts", "title", "location")
@@ -69,9 +68,7 @@ def weekday_position(name: Column | str, labels=WEEKDAY_LABELS) -> Column:
 
 def meetings_with_calendar(meetings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every meeting with its date's month, weekday and business-day flag."""
-    cal = broadcast_if_bounded(
-        calendar.select("meeting_date", "month_start", "weekday_name", "is_business_day")
-    )
+    cal = calendar.select("meeting_date", "month_start", "weekday_name", "is_business_day")
     enriched = meetings.select(
         "meeting_id",
         F.to_date("begin_ts").alias("meeting_date"),
@@ -83,7 +80,7 @@ def meetings_with_calendar(meetings: DataFrame, calendar: DataFrame) -> DataFram
 
 
 def _daily_in_calendar(meetings: DataFrame, calendar: DataFrame) -> DataFrame:
-    cal = broadcast_if_bounded(calendar.select("meeting_date", "month_start", "weekday_name"))
+    cal = calendar.select("meeting_date", "month_start", "weekday_name")
     return daily_totals(meetings).join(cal, "meeting_date", "inner")
 
 

@@ -51,3 +51,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_TO: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python on executors (page parsing, the PCA passes)
+    call this once per session; the package is zipped on the driver and
+    distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    import tempfile
+    import zipfile
+    from pathlib import Path
+
+    import schedule_analytics
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED_TO:
+        return
+    pkg_dir = Path(schedule_analytics.__file__).resolve().parent
+    fd, path = tempfile.mkstemp(prefix="schedule_analytics-", suffix=".zip")
+    with open(fd, "wb") as handle, zipfile.ZipFile(handle, "w") as archive:
+        for file in sorted(pkg_dir.rglob("*")):
+            if file.is_file() and file.suffix in (".py", ".sql"):
+                archive.write(file, file.relative_to(pkg_dir.parent).as_posix())
+    sc.addPyFile(path)
+    _SHIPPED_TO.add(key)
