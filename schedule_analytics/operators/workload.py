@@ -156,6 +156,16 @@ def meetings_by_location(meetings: DataFrame) -> DataFrame:
     )
 
 
+def hours_by_location(meetings: DataFrame) -> DataFrame:
+    """Meeting hours and meetings per exact location text; NULL locations are left out."""
+    return (
+        meetings.where(F.col("location").isNotNull())
+        .select("location", duration_seconds("begin_ts", "end_ts").alias("duration_s"))
+        .groupBy("location")
+        .agg(seconds_to_hours(F.sum("duration_s")).alias("hours"), F.count(F.lit(1)).alias("meetings"))
+    )
+
+
 def _day_bounds(meetings: DataFrame) -> DataFrame:
     return (
         meetings.select(

@@ -61,6 +61,11 @@ def meetings_by_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.meetings_by_location(read_meetings(spark, tables_dir))
 
 
+def location_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the time goes: hours and meetings per exact location text."""
+    return workload.hours_by_location(read_meetings(spark, tables_dir))
+
+
 def hours_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.hours_by_day(read_meetings(spark, tables_dir))
 
