@@ -9,10 +9,10 @@ independent checks of the DataFrame plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from schedule_analytics.operators import calendar as cal_ops
 from schedule_analytics.operators import kpis, quality, workload
+from schedule_analytics.session import fresh_folder
 from schedule_analytics.settings import DEFAULT_SETTINGS, JobSettings
 from schedule_analytics.sources.tables import read_calendar_feed, read_meetings
 
@@ -191,7 +191,12 @@ def repeated_meetings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cal_ops.type_calendar(read_calendar_feed(spark, tables_dir))
+    """Typed feed rows; rows that do not parse are written to a quarantine folder."""
+    feed = read_calendar_feed(spark, tables_dir)
+    cal_ops.rejected_calendar_rows(feed).write.mode("errorifexists").parquet(
+        fresh_folder(spark, "calendar-rejected")
+    )
+    return cal_ops.type_calendar(feed)
 
 
 def calendar_duplicate_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
