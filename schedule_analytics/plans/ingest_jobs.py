@@ -123,3 +123,15 @@ def batch_row_count_job(
         store, read_agenda_pages(spark, tables_dir), settings.ingest_as_of, settings.backfill_start
     )
     return spark.range(1).select(F.lit(result.rows).cast("long").alias("rows"))
+
+
+def date_spine_job(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Dates a load would plan: from the day after the latest stored start through ``ingest_as_of``."""
+    mark = ingest.high_water_mark(read_meetings(spark, tables_dir)).collect()[0]
+    start = mark.resume_date or settings.backfill_start
+    return page_ops.date_spine(spark, start, settings.ingest_as_of)
+
+
+def meetings_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole stored meetings table with its declared schema."""
+    return read_meetings(spark, tables_dir)
