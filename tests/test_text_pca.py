@@ -62,7 +62,7 @@ def test_pca_matches_dense_svd(spark):
     meetings = spark.createDataFrame(rows, schemas.MEETINGS)
     terms = TitleTerms(meetings, [])
     coords = {r.title: (r.dim_0, r.dim_1) for r in terms.coordinates(2).collect()}
-    # Dense reference: one row per meeting row.
+    # Dense check: one row per meeting row.
     wrows = terms.tfidf_rows().collect()
     vocab = sorted({r.term for r in wrows})
     col = {t: j for j, t in enumerate(vocab)}
