@@ -3,7 +3,7 @@
 import pytest
 
 from schedule_analytics.plans import sql as statements
-from schedule_analytics.plans import workload_jobs
+from schedule_analytics.plans import ingest_jobs, workload_jobs
 from tests.compare import assert_same_rows
 
 NAMES = statements.available()
@@ -13,5 +13,5 @@ NAMES = statements.available()
 @pytest.mark.parametrize("name", NAMES)
 def test_job_equals_statement(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
-    job = getattr(workload_jobs, f"{name}_job")
+    job = getattr(workload_jobs, f"{name}_job", None) or getattr(ingest_jobs, f"{name}_job")
     assert_same_rows(job(spark, tables), tables, statements.statement(name))
