@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedule_analytics.llm import bpe
+from schedule_analytics.llm import bpe, exact_dedup, language, near_dedup, sharding, vector_search
+from schedule_analytics.session import fresh_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,50 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs, and which one of each stays."""
+    found = near_dedup.near_copies(_table(spark, tables_dir, "documents"), words=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with equal text, and which one of each stays."""
+    found = exact_dedup.find_copies(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+    )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of the labelled ones; the rest can measure accuracy."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as 16 shuffled shards and read back where each one went.
+
+    ``grown_shard`` is where a document would be with a 17th shard.
+    """
+    path = fresh_folder(spark, "shards")
+    sharding.write_shards(_table(spark, tables_dir, "documents"), path, 16)
+    text = F.coalesce("text", F.lit(""))
+    return sharding.read_shards(spark, path).select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        F.col("shard").cast("int").alias("shard"),
+        F.col("slot").cast("int").alias("slot"),
+        sharding.shard_of("id", 17).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
