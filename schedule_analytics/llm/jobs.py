@@ -7,9 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedule_analytics.llm import bpe, exact_dedup, language, near_dedup, sharding, vector_search
+from schedule_analytics.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    language,
+    mixing,
+    near_dedup,
+    sharding,
+    token_files,
+    url_filter,
+    vector_search,
+)
 from schedule_analytics.session import fresh_folder
 
+URL_RULES = (
+    ("org", "/", url_filter.ALLOW),
+    ("example.org", "/es/", url_filter.BLOCK),
+    ("example.org", "/en/1", url_filter.BLOCK),
+    ("com", "/fr/", url_filter.ALLOW),
+    ("com", "/de/", url_filter.BLOCK),
+)
+SOURCE_WEIGHTS = (5, 2, 1)
+END_OF_TEXT = 2
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -31,6 +52,12 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address may be used, by URL_RULES and by what its aliases lead to."""
+    pages = _table(spark, tables_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.page_links(pages), URL_RULES)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs, and which one of each stays."""
     found = near_dedup.near_copies(_table(spark, tables_dir, "documents"), words=2, percent=80)
@@ -45,6 +72,28 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    texts = html_text.extract_text(pages, html_text.site_templates(pages))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by SOURCE_WEIGHTS takes."""
+    mixture = mixing.plan_mixture(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, shards=16)
+    totals = mixture.sources.select(F.col("source").alias("name"), "source_size", "target")
+    placed = mixture.place(mixture.sizes, "id", "source")
+    return placed.join(totals, F.col("source").eqNullSafe(F.col("name"))).select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.coalesce(F.size("copies"), F.lit(0))).alias("taken"),
+        "source",
+    )
+
+
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learnt from three quarters of the labelled ones; the rest can measure accuracy."""
     docs = _table(spark, tables_dir, "documents")
@@ -53,6 +102,21 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents as compressed files and read back where each document lies."""
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+    path = fresh_folder(spark, "tokens")
+    docs = _table(spark, tables_dir, "documents")
+    token_files.write_tokens(docs, path, lambda: token_files.library_tokenizer(definition.value), END_OF_TEXT)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id",
+        "start",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as 16 shuffled shards and read back where each one went.
 

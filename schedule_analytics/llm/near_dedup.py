@@ -33,6 +33,7 @@ FIRST_HUBS = 4
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
+_INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -52,9 +53,10 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     space = _SPACE[raw]
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edge[::2], edge[1::2]
-    power = np.cumprod(np.full(len(raw) + 1, _BASE, dtype=_U))
-    total = np.concatenate((np.zeros(1, dtype=_U), np.cumsum((raw.astype(_U) + _U(1)) * power[:-1])))
-    word = _mix((total[ends] - total[starts]) * power[len(raw) - starts])
+    # A word's polynomial is a difference of running sums, divided by the power at its start.
+    power, inverse = (np.cumprod(np.full(len(raw), base, dtype=_U)) for base in (_BASE, _INVERSE))
+    total = np.concatenate((np.zeros(1, dtype=_U), np.cumsum((raw.astype(_U) + _U(1)) * power)))
+    word = _mix((total[ends] - total[starts]) * inverse[starts])
     firsts = np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts]))
 
     rolled = np.zeros(max(0, len(word) - words + 1), dtype=_U)
