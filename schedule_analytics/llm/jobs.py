@@ -89,7 +89,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.coalesce(F.size("copies"), F.lit(0))).alias("taken"),
+        (F.col("size") * F.coalesce(F.size("__copies"), F.lit(0))).alias("taken"),
         "source",
     )
 

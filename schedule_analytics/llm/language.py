@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from schedule_analytics.session import ship_package
 
 UNDETERMINED = "und"
-SAMPLE_DOCS = 60
+SAMPLE_DOCS = 100
 SAMPLE_CHARS = 40_000
 STRETCH = 256
 BLOCK_BYTES = 2_000_000
@@ -88,6 +88,8 @@ class Parser:
 
     def __init__(self, model: LanguageModel):
         self.languages = sorted(model.samples)
+        if not self.languages:
+            return
         texts = [model.samples[lang] for lang in self.languages]
         seen = sorted(set(b"".join(texts)))
         # Column 0: bytes in no sample; last column: behind the end of a text.
@@ -155,7 +157,7 @@ def fit(
 ) -> LanguageModel:
     """Sample up to ``sample_docs`` labelled texts per language, ``sample_chars`` characters of each language in all.
 
-    The texts are picked by a hash of their id. Rows without label or text are
+    The texts are picked by a hash of their id, and each gives an equal part. Rows without label or text are
     left out; only the sample reaches the driver.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -163,7 +165,7 @@ def fit(
     chosen = (
         usable.select(id_col, lang_col, F.row_number().over(order).alias("place")).where(F.col("place") <= sample_docs)
     ).collect()
-    per_text = max(1, 4 * sample_chars // sample_docs)
+    per_text = max(1, sample_chars // sample_docs)
     texts = (
         usable.where(F.col(id_col).isin([r[0] for r in chosen]))
         .select(lang_col, F.substring(text_col, 1, per_text))

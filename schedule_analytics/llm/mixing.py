@@ -63,11 +63,11 @@ class Mixture:
     seed: int
 
     def place(self, df: DataFrame, id_col: str, source_col: str) -> DataFrame:
-        """Add ``copies``, the (pass, shard) of each time the mix takes the row; null if never."""
+        """Add ``__copies``, the (pass, shard) of each time the mix takes the row; null if never."""
         named = F.col(source_col).eqNullSafe(F.col("__s.source"))
         dealt = df.join(self.sources.select(F.struct("source", "blocks").alias("__s")), named)
         dealt = dealt.withColumn("__b", _block(id_col, F.col("__s.blocks"), self.seed))
-        plan = self.plan.select(F.struct("source", "block").alias("__p"), "copies")
+        plan = self.plan.select(F.struct("source", "block").alias("__p"), F.col("copies").alias("__copies"))
         fits = (F.coalesce(F.col(source_col), F.lit("")) == F.coalesce(F.col("__p.source"), F.lit(""))) & (
             F.col(source_col).isNull() == F.col("__p.source").isNull()
         )
@@ -184,7 +184,7 @@ def mix(
     A row appears once for each time that the mix takes it, at most three times.
     """
     mixture = plan_mixture(df, weights, shards, id_col, source_col, text_col, seed)
-    placed = mixture.place(df, id_col, source_col).withColumn("__copy", F.explode("copies"))
+    placed = mixture.place(df, id_col, source_col).withColumn("__copy", F.explode("__copies"))
     order = F.xxhash64(F.lit(seed + 1), id_col, "__copy.pass")
     spread = placed.repartition(shards, F.col("__copy.shard")).sortWithinPartitions("__copy.shard", order)
     return spread.select(*[F.col(f"`{c}`") for c in df.columns])
