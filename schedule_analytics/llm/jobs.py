@@ -125,15 +125,18 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_folder(spark, "shards")
     sharding.write_shards(_table(spark, tables_dir, "documents"), path, 16)
     text = F.coalesce("text", F.lit(""))
-    return sharding.read_shards(spark, path).select(
+    rows = sharding.read_shards(spark, path).select(
         F.col("id").alias("doc_id"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        F.col("shard").cast("int").alias("shard"),
-        F.col("slot").cast("int").alias("slot"),
+        "shard",
+        "bucket",
+        "place",
         sharding.shard_of("id", 17).cast("int").alias("grown_shard"),
     )
+    columns = ["doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("int").alias("slot"), "grown_shard"]
+    return sharding.number_slots(rows).select(*columns)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

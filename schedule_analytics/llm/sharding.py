@@ -55,11 +55,18 @@ def write_shards(
 
 
 def read_shards(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
-    """Rows of the written shards: (id, text, shard, slot), slots counting from 0 without gaps in each shard."""
-    rows = spark.read.schema(f"bucket bigint, place int, id {id_type}, text string, shard int").parquet(path)
+    """Rows of the written shards: (bucket, place, id, text, shard)."""
+    return spark.read.schema(f"bucket bigint, place int, id {id_type}, text string, shard int").parquet(path)
+
+
+def number_slots(rows: DataFrame) -> DataFrame:
+    """Replace ``bucket`` and ``place`` by ``slot``, which counts from 0 without gaps in each shard.
+
+    ``rows`` are all rows of the shards; columns that are not needed, such as
+    the text, are best left out before.
+    """
     counts = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return rows.join(starts, ["shard", "bucket"]).select(
-        "id", "text", "shard", (F.col("start") + F.col("place")).alias("slot")
-    )
+    numbered = rows.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("start") + F.col("place"))
+    return numbered.drop("bucket", "place", "start")

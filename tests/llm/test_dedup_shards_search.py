@@ -45,7 +45,7 @@ def test_shards_hold_every_row_once_in_random_order(spark):
     for seed in (1, 2):
         path = fresh_folder(spark, "test-shards")
         sharding.write_shards(df, path, 3, seed=seed, bucket_bytes=1000)
-        read[seed] = sharding.read_shards(spark, path).collect()
+        read[seed] = sharding.number_slots(sharding.read_shards(spark, path)).collect()
         assert sorted((r.id, r.text or "") for r in read[seed]) == [(i, t or "") for i, t in enumerate(texts)]
         slots = Counter(r.shard for r in read[seed])
         assert len(slots) == 3
@@ -65,7 +65,7 @@ def test_another_shard_takes_rows_only_into_itself(spark):
 def test_an_empty_table_has_empty_shards(spark):
     path = fresh_folder(spark, "test-shards")
     sharding.write_shards(spark.createDataFrame([], "doc_id long, text string"), path, 4)
-    assert sharding.read_shards(spark, path).collect() == []
+    assert sharding.number_slots(sharding.read_shards(spark, path)).collect() == []
 
 
 @pytest.mark.parametrize("tile_rows", [7, 1000])

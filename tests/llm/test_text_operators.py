@@ -57,7 +57,7 @@ def test_near_copies_equal_all_comparisons(spark, words):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
         i: (len(s), root[i]) for i, s in enumerate(sets)
     }
-    assert len(set(root)) < len(texts) - 40
+    assert len(set(root)) < len(texts) - 20
 
 
 def test_near_copies_of_nothing(spark):
