@@ -62,8 +62,17 @@ def round_to_hour(ts: Column | str) -> Column:
 
 
 def duration_seconds(begin_ts: Column | str, end_ts: Column | str) -> Column:
-    """Signed whole seconds from start to end (negative when end < start)."""
-    return F.timestamp_diff("SECOND", _col(begin_ts), _col(end_ts))
+    """Signed whole seconds of wall-clock time from start to end (negative when end < start).
+
+    Taken from the dates and clock readings, so no time zone's clock change counts.
+    """
+    begin_ts, end_ts = _col(begin_ts), _col(end_ts)
+    days = F.datediff(end_ts, begin_ts).cast("long")
+    return days * 86400 + _second_of_day(end_ts) - _second_of_day(begin_ts)
+
+
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def seconds_to_hours(seconds: Column | str) -> Column:

@@ -3,22 +3,25 @@
 All marts of one build are written under a new version folder; only when
 every mart and the indicator row are written does the build record that
 version as current. A failed build therefore leaves the previous version
-in place.
+in place. The types of a version's marts are kept beside them, so every mart
+can be read back without its query.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schedule_analytics.operators import kpis, workload
 from schedule_analytics.plans.text_jobs import similarity_frame
 from schedule_analytics.settings import JobSettings
-from schedule_analytics.sources.csv_marts import SINGLE_FILE_ROWS, read_csv, write_csv
+from schedule_analytics.sources.csv_marts import read_csv, write_csv
 from schedule_analytics.sources.fs import path_exists
 
 MART_NAMES = (
@@ -35,35 +38,67 @@ MART_NAMES = (
     "similarity_map",
 )
 
-# Marts that hold one row per meeting; the others are small.
-PER_MEETING_MARTS = ("enrich_meetings", "similarity_map")
-
-LOCATION_MART_SCHEMA = T.StructType(
-    [T.StructField("location", T.StringType()), T.StructField("meetings", T.LongType())]
+# Marts in a fixed row order, with their keys. Weekdays run from Sunday.
+MART_KEYS = {
+    "meetings_by_start_hour": "begin_hour",
+    "meetings_by_location": "location",
+    "hours_by_month": "month_start",
+    "hours_by_weekday": "weekday_name",
+    "baseline_by_month": "month_start",
+    "baseline_by_weekday": "weekday_name",
+    "cumulative_hours": "meeting_date",
+    "calendar_with_hours": "meeting_date",
+    "day_start_end_profile": "hour",
+}
+
+GROUPED_MARTS = (
+    "hours_by_month",
+    "baseline_by_month",
+    "hours_by_weekday",
+    "baseline_by_weekday",
+    "meetings_by_start_hour",
+    "meetings_by_location",
+    "day_start_end_profile",
 )
 
+TYPES_SCHEMA = "mart string, types string"
+
 POINTER_SCHEMA = T.StructType(
     [T.StructField("version", T.StringType()), T.StructField("published_at", T.TimestampType())]
 )
 
 
 def mart_frames(
-    meetings: DataFrame, calendar: DataFrame, words: list[str], settings: JobSettings
+    meetings: DataFrame,
+    calendar: DataFrame,
+    words: list[str],
+    settings: JobSettings,
+    names: Sequence[str] = MART_NAMES,
 ) -> dict[str, DataFrame]:
+    """The named marts, each a lazy query over the meetings and the calendar."""
     h = settings.hours_per_day
-    return {
-        "enrich_meetings": workload.enrich_meetings(meetings),
-        "meetings_by_start_hour": workload.meetings_by_start_hour(meetings),
-        "meetings_by_location": workload.meetings_by_location(meetings),
-        "hours_by_month": workload.hours_by_month(meetings, calendar),
-        "hours_by_weekday": workload.hours_by_weekday(meetings, calendar, settings.weekday_labels),
-        "baseline_by_month": workload.baseline_by_month(meetings, calendar, h),
-        "baseline_by_weekday": workload.baseline_by_weekday(meetings, calendar, h, settings.weekday_labels),
-        "cumulative_hours": workload.cumulative_hours(meetings, calendar, settings.report_as_of, h).drop("cum_seconds"),
-        "calendar_with_hours": workload.calendar_with_hours(meetings, calendar, settings.report_as_of).drop("seconds"),
-        "day_start_end_profile": workload.day_start_end_profile(meetings),
-        "similarity_map": similarity_frame(meetings, words, settings.pca_components),
+    frames = {
+        "enrich_meetings": lambda: workload.enrich_meetings(meetings),
+        "meetings_by_start_hour": lambda: workload.meetings_by_start_hour(meetings),
+        "meetings_by_location": lambda: workload.meetings_by_location(meetings),
+        "hours_by_month": lambda: workload.hours_by_month(meetings, calendar),
+        "hours_by_weekday": lambda: workload.hours_by_weekday(meetings, calendar, settings.weekday_labels),
+        "baseline_by_month": lambda: workload.baseline_by_month(meetings, calendar, h),
+        "baseline_by_weekday": lambda: workload.baseline_by_weekday(meetings, calendar, h, settings.weekday_labels),
+        "cumulative_hours": lambda: workload.cumulative_hours(meetings, calendar, settings.report_as_of, h).drop("cum_seconds"),
+        "calendar_with_hours": lambda: workload.calendar_with_hours(meetings, calendar, settings.report_as_of).drop("seconds"),
+        "day_start_end_profile": lambda: workload.day_start_end_profile(meetings),
+        "similarity_map": lambda: similarity_frame(meetings, words, settings.pca_components),
     }
+    return {name: frames[name]() for name in names}
+
+
+def mart_order(name: str) -> list[Column]:
+    """Sort columns of a mart; none for the marts with a row per meeting."""
+    key = MART_KEYS.get(name)
+    if key is None:
+        return []
+    return [F.asc_nulls_last("weekday_pos"), F.col(key)] if key == "weekday_name" else [F.col(key)]
 
 
 class MartFolder:
@@ -101,13 +136,25 @@ def write_marts(
 ) -> tuple[str, dict[str, int]]:
     """Write every mart (and extra outputs) under a new version, then publish it."""
     version = folder.new_version()
-    counts: dict[str, int] = {}
-    for name, df in marts.items():
-        counts[name] = write_csv(df, folder.mart_path(version, name), single_file=name not in PER_MEETING_MARTS)
-    for name, df in (extra or {}).items():
-        write_csv(df, folder.mart_path(version, name), single_file=True)
+    outputs = marts | (extra or {})
+    counts = {name: write_csv(df, folder.mart_path(version, name), mart_order(name)) for name, df in outputs.items()}
+    types = [(name, df.schema.json()) for name, df in outputs.items()]
+    folder.spark.createDataFrame(types, TYPES_SCHEMA).coalesce(1).write.parquet(folder.mart_path(version, "_types"))
     folder.publish(version)
-    return version, counts
+    return version, {name: counts[name] for name in marts}
+
+
+def read_marts(folder: MartFolder, names: Sequence[str] = MART_NAMES) -> dict[str, DataFrame]:
+    """The marts of the current version with their types; an error if one is missing."""
+    version = folder.current_version()
+    if version is None:
+        raise LookupError(f"no marts are published under {folder.root}")
+    rows = folder.spark.read.schema(TYPES_SCHEMA).parquet(folder.mart_path(version, "_types")).collect()
+    types = {r.mart: T.StructType.fromJson(json.loads(r.types)) for r in rows}
+    missing = [name for name in names if name not in types]
+    if missing:
+        raise LookupError(f"version {version} lacks the marts {', '.join(missing)}")
+    return {name: read_csv(folder.spark, folder.mart_path(version, name), types[name]) for name in names}
 
 
 def build_and_publish(
@@ -124,17 +171,10 @@ def build_and_publish(
     if with_indicators:
         extra = {
             "kpi_summary": kpis.kpi_summary(
-                spark, meetings, calendar, settings.report_as_of, settings.trailing_days, settings.hours_per_day
+                meetings, calendar, settings.report_as_of, settings.trailing_days, settings.hours_per_day
             )
         }
     _, counts = write_marts(folder, marts, extra)
     return spark.createDataFrame(
         [(name, counts[name]) for name in MART_NAMES], "mart string, rows bigint"
     )
-
-
-def read_location_mart(spark: SparkSession, folder: MartFolder, version: str) -> DataFrame:
-    return read_csv(spark, folder.mart_path(version, "meetings_by_location"), LOCATION_MART_SCHEMA)
-
-
-__all__ = ["MART_NAMES", "MartFolder", "build_and_publish", "mart_frames", "read_location_mart", "SINGLE_FILE_ROWS"]

@@ -170,7 +170,6 @@ def kpi_summary_job(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     return kpis.kpi_summary(
-        spark,
         *_inputs(spark, tables_dir),
         settings.report_as_of,
         settings.trailing_days,

@@ -1,7 +1,7 @@
 """Job parameters in one place.
 
-Every date that the original dashboard read from the system clock is an
-explicit argument here, so that a rerun of a job gives the same answer.
+Every date is an explicit argument rather than read from the system clock, so
+that a rerun of a job gives the same answer.
 """
 
 from __future__ import annotations

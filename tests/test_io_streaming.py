@@ -15,11 +15,11 @@ from schedule_analytics.streaming import daily_hours
 
 def test_csv_round_trip_is_exact(spark, scratch):
     # Location texts made up for the test, chosen to stress the CSV format.
-    rows = [(None, 1), ("", 2), (" x ", 3), ("a,b", 4), ('say "hi"', 5), ("l1\nl2", 6), ("ção", 7), ('"', 8), ("\\", 9)]
-    df = spark.createDataFrame(rows, "location string, meetings bigint")
-    assert write_csv(df, f"{scratch}/m", single_file=True) == len(rows)
-    back = read_csv(spark, f"{scratch}/m", df.schema)
-    assert sorted(back.collect(), key=lambda r: r.meetings) == sorted(df.collect(), key=lambda r: r.meetings)
+    texts = [None, "", " x ", "a,b", 'say "hi"', "l1\nl2", "ção", '"', "\\", "\\N", "\\\\N", "\\\\", "a\\N", '\\"', "\r\n"]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "location string, meetings bigint").repartition(3)
+    assert write_csv(df, f"{scratch}/m", [F.col("meetings")]) == len(texts)
+    back = read_csv(spark, f"{scratch}/m", df.schema).collect()
+    assert [r.location for r in sorted(back, key=lambda r: r.meetings)] == texts
 
 
 def feed_rows():

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from schedule_analytics import schemas
@@ -50,6 +51,20 @@ def test_repeated_rows_count_in_df(spark):
     assert terms.tfidf_rows().where(F.col("meeting_id") == 1).count() == 6
 
 
+def test_any_number_of_stop_words(spark):
+    """Stop words made up for the test, more than fit a small list."""
+    stop = spark.range(150_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    df = spark.createDataFrame([("W7 sala w149999 norte w150000",)], "title string")
+    assert text.with_terms(df, "title", text.stop_word_list(stop)).first().terms[:3] == ["sala", "norte", "w150000"]
+
+
+def test_pca_fails_when_it_does_not_settle(spark):
+    rows = [(i, None, None, f"sala {i % 7} norte{i % 5} sul{i % 3}", None) for i in range(40)]
+    terms = TitleTerms(spark.createDataFrame(rows, schemas.MEETINGS), [])
+    with pytest.raises(pca.NotConverged):
+        pca.fit(pca.matrix_entries(terms.weights), len(rows), max_iter=1)
+
+
 def test_pca_matches_dense_svd(spark):
     words = ["reunião", "ministro", "defesa", "economia", "saúde", "visita", "cerimônia", "posse", "sala", "norte"]
     rng = np.random.default_rng(3)
@@ -61,7 +76,7 @@ def test_pca_matches_dense_svd(spark):
     rows = [(i, None, None, t, None) for i, t in enumerate(titles)]
     meetings = spark.createDataFrame(rows, schemas.MEETINGS)
     terms = TitleTerms(meetings, [])
-    coords = {r.title: (r.dim_0, r.dim_1) for r in terms.coordinates(2).collect()}
+    coords = {r.title: (r.dim_0, r.dim_1) for r in terms.with_coordinates(2).collect()}
     # Dense check: one row per meeting row.
     wrows = terms.tfidf_rows().collect()
     vocab = sorted({r.term for r in wrows})

@@ -49,7 +49,7 @@ def test_cumulative(spark):
 
 def test_indicators(spark):
     meetings, cal = frames(spark)
-    row = kpis.kpi_summary(spark, meetings, cal, AS_OF, trailing_days=7).collect()[0]
+    row = kpis.kpi_summary(meetings, cal, AS_OF, trailing_days=7).collect()[0]
     assert abs(row.mean_hours - 2.05) < 1e-12 and row.mean_label == "2h3"
     assert abs(row.trailing_hours - 6.25 / 3) < 1e-12 and row.trailing_label == "2h5"
     assert row.idle_business_days == 2
