@@ -10,9 +10,10 @@ Rules:
 * an element is a meeting when its class attribute holds the container
   token; meetings are returned in document order;
 * a field is the first descendant whose class holds the field token;
-* a field's value is its text when the element has exactly one child node,
-  descending through an element that is an only child; ``None`` when the
-  element is empty or has several children (text split by ``<br>``, say);
+* a field's value is its text when the element has exactly one child node: the
+  text itself, or one element (``<strong>``, say) that holds nothing but text;
+  ``None`` when the element is empty, has several children (text split by
+  ``<br>``, a comment beside the text) or nests more deeply;
 * text inside ``<script>`` and ``<style>`` is not markup; entities are
   decoded; values are not trimmed;
 * unclosed elements stay open until an ancestor closes; end tags with no
@@ -93,13 +94,13 @@ class _Comment(str):
 
 
 def _single_text(node: _Node) -> str | None:
-    while True:
-        if len(node.children) != 1:
+    for _ in range(2):
+        if len(node.children) != 1 or isinstance(node.children[0], _Comment):
             return None
-        child = node.children[0]
-        if isinstance(child, str):
-            return str(child)
-        node = child
+        if isinstance(node.children[0], str):
+            return node.children[0]
+        node = node.children[0]
+    return None
 
 
 def _first_with_class(node: _Node, token: str) -> _Node | None:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schedule_analytics.functions.calendar_text import parse_day_first_date, parse_int
-from schedule_analytics.operators.sizing import BROADCAST_ROW_LIMIT
 
 CALENDAR_COLUMNS = (
     "meeting_date",
@@ -68,15 +67,13 @@ def rejected_calendar_rows(feed: DataFrame) -> DataFrame:
 def calendar_days(feed: DataFrame) -> DataFrame:
     """The calendar as the marts use it: typed, one row per date.
 
-    Repeated deliveries of a day are exact copies, so removing duplicate
-    rows leaves one row per date and joins do not double any hours. The
-    result is marked for broadcast when the feed itself is proven small
-    (a scan that stops after the row limit), since it can only shrink.
+    Repeated deliveries of a day are exact copies. Should two rows for a date
+    differ, the first in column order counts, so that no hours are doubled; a
+    load into the calendar store refuses such a feed.
     """
-    days = type_calendar(feed).distinct()
-    if feed.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        return F.broadcast(days)
-    return days
+    others = [c for c in CALENDAR_COLUMNS if c != "meeting_date"]
+    days = type_calendar(feed).groupBy("meeting_date").agg(F.min(F.struct(*others)).alias("day"))
+    return days.select("meeting_date", "day.*").select(*CALENDAR_COLUMNS)
 
 
 def calendar_duplicate_dates(feed: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ class ConflictingCalendarRows(ValueError):
 
 def checked_calendar_batch(feed: DataFrame) -> DataFrame:
     """Typed, de-duplicated batch; raises when one date has differing rows."""
-    batch = calendar_days(feed)
+    batch = type_calendar(feed).distinct()
     conflicts = batch.groupBy("meeting_date").count().where(F.col("count") > 1)
     sample = conflicts.limit(5).collect()
     if sample:

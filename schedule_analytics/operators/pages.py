@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schedule_analytics import schemas
-from schedule_analytics.functions.clock import clock_is_valid, parse_clock
+from schedule_analytics.functions.clock import clock_is_valid, duration_seconds, parse_clock, seconds_to_hours
 from schedule_analytics.functions.html_fields import extract_records
 from schedule_analytics.session import ship_package
 from schedule_analytics.settings import FIELD_CLASSES, ITEM_CLASS
@@ -69,11 +69,6 @@ def successful_fetches(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def distinct_successful_pages(pages: DataFrame) -> DataFrame:
-    """Successful fetches, each page ID once (repeated rows are copies)."""
-    return successful_fetches(pages).select("page_id", "agenda", "page_date", "html").dropDuplicates(["page_id"])
-
-
 def chosen_pages(pages: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Per (agenda, page_date), the latest successful fetch by (fetched_at, page_id)."""
     ok = successful_fetches(_in_window(pages, start, end))
@@ -126,12 +121,15 @@ def html_records(
     """One record per meeting element of each page: (page_id, agenda, page_date, pos, fields).
 
     ``pages`` needs page_id, agenda, page_date and html; each row is parsed
-    independently, so the work spreads over all partitions of ``pages``.
+    independently, so the work spreads over all partitions of ``pages``. Rows
+    that repeat a page are parsed each and give its records once: the records
+    are far smaller than the bodies, so these need not be shuffled.
     """
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "agenda", "page_date", "html").mapInArrow(
+    records = pages.select("page_id", "agenda", "page_date", "html").mapInArrow(
         lambda it: _record_rows(it, container, fields), schemas.RECORDS
     )
+    return records.dropDuplicates(["page_id", "pos"])
 
 
 def has_all_fields(fields_col: str = "fields", keys: tuple[str, ...] = FIELD_CLASSES):
@@ -232,6 +230,13 @@ def assign_meeting_ids(rows: DataFrame, offset) -> DataFrame:
     )
 
 
+def agenda_daily_hours(chosen: DataFrame, meetings: DataFrame) -> DataFrame:
+    """(agenda, page_date, hours) for every chosen page; one without meetings has 0 hours."""
+    seconds = meetings.groupBy("agenda", "page_date").agg(F.sum(duration_seconds("begin_ts", "end_ts")).alias("s"))
+    days = chosen.select("agenda", "page_date").join(seconds, ["agenda", "page_date"], "left")
+    return days.select("agenda", "page_date", seconds_to_hours(F.coalesce("s", F.lit(0))).alias("hours"))
+
+
 def page_record_counts(chosen: DataFrame, classified: DataFrame) -> DataFrame:
     counts = classified.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_if(F.col("reason").isNull()).alias("kept")
@@ -283,9 +288,8 @@ def late_page_edits(pages: DataFrame) -> DataFrame:
             F.struct(F.col("last_id").alias("page_id"), F.lit(1).alias("side")),
         )).alias("s"),
     ).select("agenda", "page_date", "fetches", "s.page_id", "s.side")
-    bodies = ok.select("page_id", "html").dropDuplicates(["page_id"])
     parsed = html_records(
-        sides.join(bodies, "page_id").select("page_id", "agenda", "page_date", "html")
+        sides.join(ok.select("page_id", "html"), "page_id").select("page_id", "agenda", "page_date", "html")
     )
     kept = typed_meetings(classify_records(parsed))
     signed = kept.join(sides.select("page_id", "side"), "page_id").groupBy(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from schedule_analytics.functions.clock import duration_seconds, round_to_hour, seconds_to_hours
 from schedule_analytics.functions.format import safe_ratio
+from schedule_analytics.functions.unicode_text import composed
 from schedule_analytics.settings import WEEKDAY_LABELS
 
 MEETING_COLUMNS = ("meeting_id", "begin_ts", "end_ts", "title", "location")
@@ -166,6 +167,49 @@ def hours_by_location(meetings: DataFrame) -> DataFrame:
     )
 
 
+def occupied_hours_by_day(meetings: DataFrame) -> DataFrame:
+    """(meeting_date, hours, occupied_hours): the plain sum beside the time when any meeting was running.
+
+    Meetings of one date that start together count as the longest of them, which
+    leaves a date one row per start time however busy it is. Each row then adds
+    the part that lies behind the latest end before it.
+    """
+    spans = meetings.select(F.to_date("begin_ts").alias("meeting_date"), "begin_ts", "end_ts")
+    spans = spans.groupBy("meeting_date", "begin_ts").agg(F.max("end_ts").alias("end_ts"))
+    before = Window.partitionBy("meeting_date").orderBy("begin_ts").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("begin_ts", F.max("end_ts").over(before))
+    added = spans.select("meeting_date", F.greatest(duration_seconds(start, "end_ts"), F.lit(0)).alias("s"))
+    occupied = added.groupBy("meeting_date").agg(seconds_to_hours(F.sum("s")).alias("occupied_hours"))
+    return hours_by_day(meetings).join(occupied, "meeting_date")
+
+
+def month_over_month_change(meetings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Hours of each calendar month from the first to the last with meetings, and the change to the month before."""
+    by_month = hours_by_month(meetings, calendar)
+    ends = by_month.agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
+    months = calendar.select("month_start").distinct().join(ends, F.col("month_start").between(F.col("first"), F.col("last")))
+    filled = months.join(by_month, "month_start", "left").select(
+        "month_start", F.coalesce("hours", F.lit(0.0)).alias("hours")
+    )
+    previous = F.lag("hours").over(Window.orderBy("month_start"))
+    return filled.withColumn("previous_hours", previous).withColumn("change", F.col("hours") - F.col("previous_hours"))
+
+
+def standard_locations(meetings: DataFrame) -> DataFrame:
+    """(location, meetings, standard_name): spellings of a place share the most frequent one as their name.
+
+    Texts name the same place when their words are the same after Unicode
+    composition and lower-casing; a text without words is a place of its own.
+    """
+    counts = meetings_by_location(meetings)
+    words = F.regexp_extract_all(F.lower(composed("location")), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    named = counts.withColumn("words", words)
+    place = F.struct("words", F.when(F.size("words") == 0, F.col("location")).alias("text"))
+    named = named.select("location", "meetings", F.to_json(place).alias("place"))
+    best = F.min(F.struct((-F.col("meetings")).alias("order"), F.col("location").alias("name")))["name"]
+    return named.join(named.groupBy("place").agg(best.alias("standard_name")), "place").drop("place")
+
+
 def _day_bounds(meetings: DataFrame) -> DataFrame:
     return (
         meetings.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from schedule_analytics.operators import pages as page_ops
 from schedule_analytics.plans import ingest
-from schedule_analytics.session import fresh_folder
+from schedule_analytics.session import cut_lineage, fresh_folder
 from schedule_analytics.settings import DEFAULT_SETTINGS, JobSettings
 from schedule_analytics.sources.meeting_store import MeetingStore
 from schedule_analytics.sources.tables import read_agenda_pages, read_meetings, table_path
@@ -31,7 +31,7 @@ def page_scan_job(spark: SparkSession, tables_dir: str, settings: JobSettings =
 
 
 def html_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_ops.html_records(page_ops.distinct_successful_pages(read_agenda_pages(spark, tables_dir)))
+    return page_ops.html_records(page_ops.successful_fetches(read_agenda_pages(spark, tables_dir)))
 
 
 def complete_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def records_to_meetings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_meeting_ids_job(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    rows = records_to_meetings_job(spark, tables_dir)
+    # Numbering reads the rows three times: kept once, each page is parsed once.
+    rows = cut_lineage(records_to_meetings_job(spark, tables_dir).select("agenda", "page_date", "pos"))
     return page_ops.assign_meeting_ids(rows, settings.numbering_offset).select(
         "meeting_id", "agenda", "page_date", "pos"
     )
@@ -84,6 +85,34 @@ def late_page_edits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ops.late_page_edits(read_agenda_pages(spark, tables_dir))
 
 
+def agenda_daily_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meeting hours per agenda and day; a day whose every fetch failed has no row."""
+    chosen, classified = _classified_chosen(spark, tables_dir)
+    return page_ops.agenda_daily_hours(chosen, page_ops.typed_meetings(classified))
+
+
+class StoppedLoad(RuntimeError):
+    """The load was stopped on purpose."""
+
+
+def ingest_restart_job(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Restart drill: stop a load after its write and before its commit, run it again, return the store."""
+
+    def stop(stage: str) -> None:
+        if stage == "written":
+            raise StoppedLoad(stage)
+
+    store = store_over(spark, tables_dir, "meetings-restart")
+    load = (store, read_agenda_pages(spark, tables_dir), settings.ingest_as_of, settings.backfill_start)
+    try:
+        ingest.incremental_load(*load, on_stage=stop)
+    except StoppedLoad:
+        ingest.incremental_load(*load)
+    return store.read()
+
+
 def high_water_mark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.high_water_mark(read_meetings(spark, tables_dir))
 

@@ -200,3 +200,15 @@ def type_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_duplicate_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cal_ops.calendar_duplicate_dates(read_calendar_feed(spark, tables_dir))
+
+
+def occupied_hours_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.occupied_hours_by_day(read_meetings(spark, tables_dir))
+
+
+def month_over_month_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.month_over_month_change(*_inputs(spark, tables_dir))
+
+
+def standard_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.standard_locations(read_meetings(spark, tables_dir))

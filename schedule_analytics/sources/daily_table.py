@@ -1,22 +1,25 @@
 """A stored per-day table of meeting hours and counts, maintained by merges.
 
 Each merge writes a complete new version under a fresh folder and then
-records it in a log together with the key of the batch it applied. The
-current version is the last one logged; a batch whose key is already in
-the log is skipped, so replaying a batch changes nothing. The table holds
+records it in a log, whose last entry names the current version. The table holds
 one row per date, so a full rewrite per merge stays small.
+
+Two kinds of merges can be repeated safely. ``add`` sums a batch into the table
+and skips a batch whose key the log holds. ``replace`` sets the totals of the
+batch's dates, which gives the same table however often it runs, and so needs no
+key; a stream's replayed batch is thus read and written again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schedule_analytics.sources.fs import path_exists
+from schedule_analytics.sources.fs import create_new_file, file_names
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -26,14 +29,7 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("batch_key", T.StringType()),
-        T.StructField("written_at", T.TimestampType()),
-    ]
-)
+LOG_SCHEMA = "path string, batch_key string"
 
 
 class DailyHoursTable:
@@ -45,26 +41,30 @@ class DailyHoursTable:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def _log(self) -> list:
-        if not path_exists(self.spark, self.log_path):
-            return []
-        return sorted(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect(), key=lambda r: r.version)
-
     def current(self) -> DataFrame:
-        log = self._log()
-        if not log:
+        names = file_names(self.spark, self.log_path)
+        if not names:
             return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return self.spark.read.schema(DAILY_SCHEMA).parquet(log[-1].path)
+        path = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log_path}/{names[-1]}").first().path
+        return self.spark.read.schema(DAILY_SCHEMA).parquet(path)
+
+    def _applied(self, batch_key: str) -> bool:
+        if not file_names(self.spark, self.log_path):
+            return False
+        log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+        return not log.where(F.col("batch_key") == batch_key).isEmpty()
 
-    def merge(self, batch: DataFrame, batch_key: str, mode: str = "add") -> bool:
+    def merge(self, batch: DataFrame, batch_key: str | None = None, mode: str = "add") -> bool:
         """Merge (meeting_date, seconds, meetings) rows; returns False when skipped.
 
-        ``add`` sums the batch into stored dates; ``replace`` overwrites the
-        stored values of the batch's dates with the batch's values.
+        ``add`` needs a key and sums the batch into stored dates; ``replace``
+        overwrites the stored values of the batch's dates with the batch's values.
         """
-        log = self._log()
-        if any(r.batch_key == batch_key for r in log):
+        if mode == "add" and (batch_key is None or self._applied(batch_key)):
+            if batch_key is None:
+                raise ValueError("a batch to be added needs a key")
             return False
+        version = len(file_names(self.spark, self.log_path)) + 1
         cur = self.current().alias("c")
         new = batch.groupBy("meeting_date").agg(
             F.sum("seconds").alias("seconds"), F.sum("meetings").alias("meetings")
@@ -81,13 +81,11 @@ class DailyHoursTable:
         merged = joined.select(
             "meeting_date", seconds.cast("long").alias("seconds"), meetings.cast("long").alias("meetings")
         )
-        version = (log[-1].version + 1) if log else 1
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, path, batch_key, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry = json.dumps({"path": path, "batch_key": batch_key})
+        if not create_new_file(self.spark, f"{self.log_path}/{version:012d}.json", entry):
+            raise RuntimeError("another merge has written this table at the same time")
         return True
 
 

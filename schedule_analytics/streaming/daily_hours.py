@@ -3,8 +3,8 @@
 The running totals are Structured Streaming state keyed by date, with no
 watermark: rows for old dates still count, however late they arrive. Each
 micro-batch emits the new totals of the dates it touched (``update`` mode)
-and ``foreachBatch`` writes them into a :class:`DailyHoursTable` keyed by
-the batch ID, so a batch replayed after a restart is not applied twice.
+and ``foreachBatch`` sets them in a :class:`DailyHoursTable`. Totals replace
+totals, so a batch replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from schedule_analytics.functions.clock import duration_seconds
 from schedule_analytics.sources.daily_table import DailyHoursTable
 
 
-def meeting_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def meeting_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     return spark.readStream.schema(schemas.MEETINGS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -37,7 +37,7 @@ def start_daily_hours(
     meetings: DataFrame, table: DailyHoursTable, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"epoch-{batch_id}", mode="replace")
+        table.merge(batch, mode="replace")
 
     writer = (
         daily_totals_stream(meetings)

@@ -2,13 +2,14 @@
 
 Each micro-batch keeps its successful fetches, picks the newest one of every
 (agenda, page_date) within the batch, parses only those and appends them,
-with the page's version key (fetched_at, page_id), to a version table. The
-batch's folder is recorded in a commit log under the batch ID, so a batch
-replayed after a restart is skipped and a half-written one is ignored.
+with the page's version key (fetched_at, page_id), to a version table. A batch
+counts once its commit row is written, so a half-written one is ignored.
 
 Reading resolves the upsert: for every agenda day the version with the
 greatest (fetched_at, page_id) wins, so a later fetch replaces the day's
-meetings and an older fetch arriving late changes nothing.
+meetings and an older fetch arriving late changes nothing. A batch that is
+applied again after a restart, or by a second stream, adds the same versions and
+changes nothing either.
 """
 
 from __future__ import annotations
@@ -49,7 +50,6 @@ MEETING_ROW_SCHEMA = T.StructType(
 
 COMMIT_SCHEMA = T.StructType(
     [
-        T.StructField("batch_id", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
@@ -61,55 +61,46 @@ class PageVersionStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list:
-        path = f"{self.root}/_commits"
-        if not path_exists(self.spark, path):
-            return []
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
+    def _committed(self, table: str, schema: T.StructType) -> DataFrame:
+        """Rows of the committed batches."""
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").select("attempt")
+        schema = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
+        return rows.join(commits, "attempt", "left_semi").drop("attempt")
 
-    def apply(self, fetches: DataFrame, batch_id: int) -> bool:
-        if any(r.batch_id == batch_id for r in self._commits()):
-            return False
+    def apply(self, fetches: DataFrame) -> None:
         ok = page_ops.successful_fetches(fetches)
         newest = ok.groupBy("agenda", "page_date").agg(
             F.max(F.struct("fetched_at", "page_id")).alias("v")
         ).select("agenda", "page_date", F.col("v.page_id").alias("page_id"), F.col("v.fetched_at").alias("fetched_at"))
-        bodies = ok.select("page_id", "html").dropDuplicates(["page_id"])
-        chosen = newest.join(bodies, "page_id").select("page_id", "agenda", "page_date", "html")
+        chosen = newest.join(ok.select("page_id", "html"), "page_id").select("page_id", "agenda", "page_date", "html")
         kept = page_ops.typed_meetings(page_ops.classify_records(page_ops.html_records(chosen)))
         attempt = uuid.uuid4().hex[:12]
         newest.write.mode("errorifexists").parquet(f"{self.root}/versions/attempt={attempt}")
         kept.select(*[f.name for f in MEETING_ROW_SCHEMA.fields]).write.mode("errorifexists").parquet(
             f"{self.root}/meetings/attempt={attempt}"
         )
-        row = self.spark.createDataFrame([(int(batch_id), attempt, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(attempt, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        return True
 
     def current(self) -> DataFrame:
-        attempts = [r.attempt for r in self._commits()]
-        if not attempts:
+        if not path_exists(self.spark, f"{self.root}/_commits"):
             return self.spark.createDataFrame([], MEETING_ROW_SCHEMA).drop("page_id")
-        vschema = T.StructType(VERSION_SCHEMA.fields + [T.StructField("attempt", T.StringType())])
-        mschema = T.StructType(MEETING_ROW_SCHEMA.fields + [T.StructField("attempt", T.StringType())])
-        versions = self.spark.read.schema(vschema).parquet(f"{self.root}/versions").where(F.col("attempt").isin(attempts))
-        rows = self.spark.read.schema(mschema).parquet(f"{self.root}/meetings").where(F.col("attempt").isin(attempts))
-        latest = versions.groupBy("agenda", "page_date").agg(
+        latest = self._committed("versions", VERSION_SCHEMA).groupBy("agenda", "page_date").agg(
             F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
         )
-        return rows.drop("attempt").join(latest.select("page_id"), "page_id", "left_semi").dropDuplicates(
-            ["page_id", "pos"]
-        ).drop("page_id")
+        rows = self._committed("meetings", MEETING_ROW_SCHEMA).join(latest.select("page_id"), "page_id", "left_semi")
+        return rows.dropDuplicates(["page_id", "pos"]).drop("page_id")
 
 
-def page_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     return spark.readStream.schema(schemas.AGENDA_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def start_page_ingest(
     fetches: DataFrame, store: PageVersionStore, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    writer = fetches.writeStream.foreachBatch(lambda df, bid: store.apply(df, bid)).option(
+    writer = fetches.writeStream.foreachBatch(lambda batch, _: store.apply(batch)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:

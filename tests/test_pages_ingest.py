@@ -8,7 +8,7 @@ from schedule_analytics.functions.html_fields import extract_records
 from schedule_analytics.operators import pages as page_ops
 from schedule_analytics.plans import ingest
 from schedule_analytics.settings import FIELD_CLASSES, ITEM_CLASS
-from schedule_analytics.sources.meeting_store import MeetingStore
+from schedule_analytics.sources.meeting_store import MeetingStore, OverlappingLoad
 
 PAGE = """<ul>
   <li class="destaque item-compromisso">
@@ -50,7 +50,9 @@ def test_extract_records_rules():
 def test_page_to_numbered_meetings(spark):
     day = dt.date(2021, 1, 5)
     pages = spark.createDataFrame([page_row(1, day, PAGE)], schemas.AGENDA_PAGES)
-    numbered, rejected, _ = ingest.extract_meetings(pages, None, None, 100)
+    _, classified = ingest.parsed_records(pages, None, None)
+    numbered = page_ops.assign_meeting_ids(page_ops.typed_meetings(classified), 100)
+    rejected = page_ops.rejected(classified)
     got = sorted((r.meeting_id, r.begin_ts, r.end_ts, r.title, r.location) for r in numbered.collect())
     assert got == [
         (101, dt.datetime(2021, 1, 5, 14), dt.datetime(2021, 1, 5, 15, 30), "Ciência & Tecnologia", "Sala A"),
@@ -149,6 +151,20 @@ def test_stopped_load_leaves_no_trace(spark, scratch, landed_pages):
     assert got == _brute_force(rows, dt.date(2025, 1, 1), dt.date(2025, 1, 4), 0)
 
 
+def test_of_two_overlapping_loads_one_fails(spark, scratch, landed_pages):
+    rows, pages = landed_pages
+    store = MeetingStore(spark, f"{scratch}/store")
+    load = (store, pages, dt.date(2025, 1, 4), dt.date(2025, 1, 1))
+
+    def other_load_first(stage):
+        if stage == "written":
+            ingest.incremental_load(*load)
+
+    with pytest.raises(OverlappingLoad):
+        ingest.incremental_load(*load, on_stage=other_load_first)
+    assert sorted(tuple(r) for r in store.read().collect()) == _brute_force(rows, dt.date(2025, 1, 1), dt.date(2025, 1, 4), 0)
+
+
 def test_ids_are_gap_free_over_many_groups(spark):
     rows = [(dt.date(2025, 1, 1 + d % 5), f"ag{a}", p, None, None, None, None)
             for d in range(5) for a in range(7) for p in range(1, 1 + (d * 3 + a) % 4)]
