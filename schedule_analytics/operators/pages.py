@@ -69,11 +69,14 @@ def successful_fetches(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def chosen_pages(pages: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Per (agenda, page_date), the latest successful fetch by (fetched_at, page_id)."""
+def chosen_pages(
+    pages: DataFrame, start: dt.date | None = None, end: dt.date | None = None, latest: bool = True
+) -> DataFrame:
+    """Per (agenda, page_date), the latest (or earliest) successful fetch by (fetched_at, page_id)."""
     ok = successful_fetches(_in_window(pages, start, end))
+    pick = F.max if latest else F.min
     winners = ok.groupBy("agenda", "page_date").agg(
-        F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
+        pick(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
     )
     bodies = ok.select("page_id", "html")
     return (
@@ -309,3 +312,52 @@ def late_page_edits(pages: DataFrame) -> DataFrame:
         F.coalesce("added", F.lit(0)).cast("long").alias("added"),
         F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
     )
+
+
+def agenda_history(pages: DataFrame) -> DataFrame:
+    """One row per meeting and unbroken run of page versions that list it.
+
+    ``removed_at`` is the fetch time of the first version without the meeting,
+    NULL while the latest version still lists it.
+    """
+    ok = successful_fetches(pages)
+    order = Window.partitionBy("agenda", "page_date").orderBy("fetched_at", "page_id")
+    versions = ok.select("agenda", "page_date", "page_id", "fetched_at").distinct().select(
+        "page_id",
+        "fetched_at",
+        F.row_number().over(order).alias("version"),
+        F.lead("fetched_at").over(order).alias("next_at"),
+    )
+    meeting = ["agenda", "page_date", "begin_ts", "end_ts", "title", "location"]
+    listed = typed_meetings(classify_records(html_records(ok))).select("page_id", *meeting).distinct()
+    place = F.row_number().over(Window.partitionBy(*meeting).orderBy("version"))
+    runs = listed.join(versions, "page_id").withColumn("run", F.col("version") - place)
+    return runs.groupBy(*meeting, "run").agg(
+        F.min(F.struct("version", "page_id", "fetched_at")).alias("first"),
+        F.max(F.struct("version", "next_at")).alias("last"),
+    ).select(
+        "agenda", "page_date", F.col("first.page_id").alias("first_page_id"), "begin_ts", "end_ts", "title", "location",
+        F.col("first.fetched_at").alias("listed_from"), F.col("last.next_at").alias("removed_at"),
+    )
+
+
+def synchronised(stored: DataFrame, target: DataFrame) -> DataFrame:
+    """Stored meetings after the pages' later edits: (meeting_id, begin_ts, end_ts, title, location).
+
+    ``stored`` has IDs, ``target`` the rows of the latest pages. A meeting on both
+    sides keeps its smallest IDs, a withdrawn one goes, and new ones take the IDs
+    after the largest stored one, in page order.
+    """
+    meeting = F.struct("begin_ts", "end_ts", "title", "location")
+    same = Window.partitionBy("meeting")
+    old = stored.select("meeting_id", meeting.alias("meeting"))
+    old = old.withColumn("place", F.row_number().over(same.orderBy("meeting_id")))
+    new = target.select("page_date", "agenda", "pos", meeting.alias("meeting"))
+    new = new.withColumn("place", F.row_number().over(same.orderBy("page_date", "agenda", "pos")))
+    matched = lambda a, b: a["meeting"].eqNullSafe(b["meeting"]) & (a["place"] == b["place"])
+    stays = old.join(new, matched(old, new), "left_semi").select("meeting_id", "meeting")
+    added = new.join(old, matched(new, old), "left_anti").select("page_date", "agenda", "pos", "meeting")
+    largest = F.coalesce(stored.select(F.max("meeting_id")).scalar(), F.lit(0))
+    return stays.unionByName(assign_meeting_ids(added, largest).select("meeting_id", "meeting")).select(
+        "meeting_id", "meeting.*"
+    )

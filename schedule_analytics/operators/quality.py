@@ -40,3 +40,21 @@ def repeated_meetings(meetings: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+SAME_MEETING = ("begin_ts", "end_ts", "title", "location")
+
+
+def without_repeats(meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(meetings once each with their smallest ID, removed rows with the ID that stays).
+
+    Kept and removed rows together are exactly the input rows.
+    """
+    kept = meetings.groupBy(*SAME_MEETING).agg(F.min("meeting_id").alias("meeting_id"))
+    copies = meetings.groupBy("meeting_id", *SAME_MEETING).agg(F.count(F.lit(1)).alias("copies"))
+    stays = kept.select(F.struct(*SAME_MEETING).alias("same"), F.col("meeting_id").alias("kept_id"))
+    joined = copies.join(stays, F.struct(*SAME_MEETING).eqNullSafe(F.col("same"))).drop("same")
+    gone = F.col("copies") - F.when(F.col("meeting_id") == F.col("kept_id"), 1).otherwise(0)
+    removed = joined.withColumn("copies", gone).where("copies > 0")
+    removed = removed.select("meeting_id", *SAME_MEETING, "kept_id", F.explode(F.sequence(F.lit(1), "copies")).alias("n"))
+    return kept.select("meeting_id", *SAME_MEETING), removed.drop("n")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedule_analytics.operators import pages as page_ops
+from schedule_analytics.operators import quality
 from schedule_analytics.plans import ingest
 from schedule_analytics.session import cut_lineage, fresh_folder
 from schedule_analytics.settings import DEFAULT_SETTINGS, JobSettings
@@ -91,6 +92,34 @@ def agenda_daily_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ops.agenda_daily_hours(chosen, page_ops.typed_meetings(classified))
 
 
+def agenda_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each meeting appeared on its agenda page and when it was taken off again."""
+    return page_ops.agenda_history(read_agenda_pages(spark, tables_dir))
+
+
+def sync_late_edits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the first version of every page, then bring the stored meetings to the latest versions."""
+    pages = read_agenda_pages(spark, tables_dir)
+    first, latest = (
+        cut_lineage(page_ops.typed_meetings(page_ops.classify_records(page_ops.html_records(chosen))))
+        for chosen in (page_ops.chosen_pages(pages, latest=False), page_ops.chosen_pages(pages))
+    )
+    store = MeetingStore(spark, fresh_folder(spark, "meetings-sync"))
+    store.replace(page_ops.assign_meeting_ids(first, 0), after=store.version())
+    store.replace(page_ops.synchronised(store.read(), latest), after=store.version())
+    return store.read()
+
+
+def meetings_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the stored meetings without repeats; the removed rows go to a quarantine table beside the store."""
+    store = store_over(spark, tables_dir, "meetings-repair")
+    version = store.version()
+    kept, removed = quality.without_repeats(store.read())
+    removed.write.mode("errorifexists").parquet(f"{store.root}/removed/version={version + 1}")
+    store.replace(kept, after=version)
+    return store.read()
+
+
 class StoppedLoad(RuntimeError):
     """The load was stopped on purpose."""
 

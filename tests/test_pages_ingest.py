@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from schedule_analytics import schemas
 from schedule_analytics.functions.html_fields import extract_records
 from schedule_analytics.operators import pages as page_ops
+from schedule_analytics.operators import quality
 from schedule_analytics.plans import ingest
 from schedule_analytics.settings import FIELD_CLASSES, ITEM_CLASS
 from schedule_analytics.sources.meeting_store import MeetingStore, OverlappingLoad
@@ -192,3 +193,43 @@ def test_malformed_pages_give_no_rows(spark, sf_small):
     )
     assert page_ops.html_records(bodies).count() == 0
     assert read_agenda_pages(spark, sf_small).count() > 0
+
+
+def test_history_and_synchronised_edits(spark):
+    """Four versions of one page made up for the test: a meeting vanishes and returns, another is listed twice."""
+    day = dt.date(2025, 1, 2)
+    at = lambda hour: dt.datetime(2025, 1, 2, hour, tzinfo=dt.timezone.utc)
+    lists = [["A", "B"], ["B", "B"], ["A", "B", "C"], ["C", "B", "B", "D"]]
+    rows = [
+        page_row(10 + i, day, "".join(item("9h00", "10h00", t, "X") for t in titles), at(8 + i))
+        for i, titles in enumerate(lists)
+    ]
+    pages = spark.createDataFrame(rows + rows[:1], schemas.AGENDA_PAGES)
+    history = page_ops.agenda_history(pages).collect()
+    hour = lambda ts: ts and ts.hour
+    assert sorted((r.title, r.first_page_id, hour(r.listed_from), hour(r.removed_at)) for r in history) == [
+        ("A", 10, 8, 9), ("A", 12, 10, 11), ("B", 10, 8, None), ("C", 12, 10, None), ("D", 13, 11, None)
+    ]
+    first, latest = (
+        page_ops.typed_meetings(page_ops.classify_records(page_ops.html_records(page_ops.chosen_pages(pages, latest=last))))
+        for last in (False, True)
+    )
+    stored = page_ops.assign_meeting_ids(first, 0)
+    synced = page_ops.synchronised(stored, latest)
+    assert sorted((r.meeting_id, r.title) for r in synced.collect()) == [(2, "B"), (3, "C"), (4, "B"), (5, "D")]
+    again = page_ops.synchronised(synced, latest).collect()
+    assert sorted(again) == sorted(synced.collect())
+
+
+def test_repair_keeps_each_meeting_once(spark, scratch):
+    at = lambda hour: dt.datetime(2025, 1, 2, hour)
+    rows = [(5, at(9), at(10), None, "X")] * 3 + [(3, at(9), at(10), None, "X"), (3, at(9), at(10), "x", "X"), (9, at(9), at(10), "x ", "X")]
+    meetings = spark.createDataFrame(rows, schemas.MEETINGS)
+    kept, removed = quality.without_repeats(meetings)
+    assert sorted((r.meeting_id, r.title or "") for r in kept.collect()) == [(3, ""), (3, "x"), (9, "x ")]
+    assert [(r.meeting_id, r.kept_id) for r in removed.collect()] == [(5, 3)] * 3
+    assert quality.without_repeats(kept)[1].isEmpty()
+    store = MeetingStore(spark, f"{scratch}/store")
+    store.replace(meetings, after=0)
+    store.replace(kept, after=1)
+    assert sorted(store.read().select("meeting_id").collect()) == [(3,), (3,), (9,)]
