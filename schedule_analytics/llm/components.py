@@ -27,6 +27,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return smaller.unionByName(least.withColumnRenamed("least", "b"))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge to its root or is a root itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where(F.col("up") + F.col("down") > 1).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph given as edges (a, b) of one orderable type.
 
@@ -35,12 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with a null end change nothing. Each round is a reliable checkpoint.
     """
     stars = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         stars = cut_lineage(_small_star(_large_star(stars)).distinct())
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _all_stars(stars):
             break
-        before = state
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

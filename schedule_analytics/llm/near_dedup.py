@@ -5,12 +5,15 @@ each keep their minimum over the set; groups of minima form bands, and documents
 that agree on a band share a bucket. Documents with equal sets are one class
 with one representative, so exact copies cost no comparisons.
 
-Within a bucket, the members are compared with a few hubs only. What links to a
-hub joins its component, and members of one component need no comparison with
-each other. A hub leaves the bucket once it has met all others, and more hubs
-follow until every bucket's remaining members form one component. So no link
-within a bucket is missed, although a large group of near copies is never
-expanded into its pairs.
+Each document first looks at the one member it shares most buckets with. Where
+set sizes and a sketch of the signatures allow a link, the two are of one family.
+Families are cut into tiles; for each pair of tiles a matrix product gives all
+intersections of the full sets, and only as many links as hold the groups together
+go on. What remains are buckets that hold members of several families. Their
+members are compared with a few hubs at a time: a hub leaves the bucket once it
+has met all others, and more follow until no two members are left that are neither
+of one family nor of one component. So no link within a bucket is missed, although
+the pairs of a large group are never written out.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schedule_analytics.llm.components import connected_components
@@ -28,8 +31,11 @@ from schedule_analytics.session import fresh_folder, ship_package
 BANDS = 32
 ROWS_PER_BAND = 5
 BLOCK_BYTES = 1_000_000
-# Hubs per bucket in the first full round; later rounds take more.
-FIRST_HUBS = 4
+# Hubs per bucket in the first full round; later rounds take more. In a bucket no larger, all are hubs.
+FIRST_HUBS = 64
+
+# Members of a family that are compared with each other at once.
+TILE_DOCS = 128
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -91,6 +97,11 @@ class MinHash:
             np.minimum(least, values.min(axis=1), out=least)
         return (least >> _U(32)).astype(np.uint32)
 
+    def sketch(self, minima: np.ndarray) -> np.ndarray:
+        """The two lowest bits of each minimum, 32 pairs of bits to a number."""
+        pairs = (minima & 3).astype(_U).reshape(-1, 32) << np.arange(0, 64, 2, dtype=_U)
+        return pairs.sum(axis=1, dtype=_U).view(np.int64)
+
     def buckets(self, minima: np.ndarray) -> np.ndarray:
         key = np.arange(self.bands, dtype=_U)
         for column in minima.reshape(self.bands, self.rows).T:
@@ -116,7 +127,7 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def _sign(docs: DataFrame, words: int) -> DataFrame:
-    """(id, n_shingles, set_key, signature, buckets) of each document with at least one shingle, and of the rest."""
+    """(id, n_shingles, set_key, sketch, buckets) of every document; both lists are empty without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = MinHash(BANDS, ROWS_PER_BAND)
@@ -131,39 +142,50 @@ def _sign(docs: DataFrame, words: int) -> DataFrame:
                 batch.column("id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(keys, pa.list_(pa.int64())),
-                _lists([m.view(np.int32) for m in minima], pa.int32()),
+                _lists([hashes.sketch(m) if len(m) else m.astype(np.int64) for m in minima], pa.int64()),
                 _lists([hashes.buckets(m) if len(m) else m.astype(np.int64) for m in minima], pa.int64()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_key", "signature", "buckets"])
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_key", "sketch", "buckets"])
 
-    schema = "id long, n_shingles long, set_key array<long>, signature array<int>, buckets array<long>"
+    schema = "id long, n_shingles long, set_key array<long>, sketch array<long>, buckets array<long>"
     return docs.mapInArrow(run, schema)
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(id, signature, shingles) for documents that carry their signature."""
+    """(id, shingles) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _text_blocks(batches):
             sets = _lists([s.view(np.int64) for s in shingle_sets(texts, words)], pa.int64())
-            columns = [batch.column("id"), batch.column("signature"), sets]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "signature", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sets], names=["id", "shingles"])
 
-    return docs.mapInArrow(run, "id long, signature array<int>, shingles array<long>")
+    return docs.mapInArrow(run, "id long, shingles array<long>")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and sketches of a member and its ``hub`` allow a link.
+
+    Unequal minima differ in their two bits three times out of four. A pair at
+    the threshold fails this test with a chance under one in a million.
+    """
+    n, hub_n, sketch, hub_sketch = (F.col(c) for c in ("n", "hub.n", "sketch", "hub.sketch"))
+    unequal = 0.75 * (1 - percent / 100)
+    allowed = BANDS * ROWS_PER_BAND * unequal + 5 * (BANDS * ROWS_PER_BAND * unequal * (1 - unequal)) ** 0.5
+    differing = F.lit(0)
+    for i in range(BANDS * ROWS_PER_BAND // 32):
+        bits = sketch[i].bitwiseXOR(hub_sketch[i])
+        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555))
+        differing += F.bit_count(either)
+    return (n * 100 >= hub_n * percent) & (hub_n * 100 >= n * percent) & (differing <= allowed)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets overlap by ``percent``, after a look at their signatures."""
-    # A pair at the threshold falls this far below it with a chance under one in a million.
-    expected = percent / 100
-    likely = (expected - 5 * (expected * (1 - expected) / (BANDS * ROWS_PER_BAND)) ** 0.5) * BANDS * ROWS_PER_BAND
+    """The pairs (a, b) whose full sets overlap by ``percent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for a, b, sign_a, sign_b, set_a, set_b in zip(*batch.columns):
-                if (sign_a.values.to_numpy() == sign_b.values.to_numpy()).sum() < likely:
-                    continue
+            for a, b, set_a, set_b in zip(*batch.columns):
                 both = np.concatenate((set_a.values.to_numpy(), set_b.values.to_numpy()))
                 union = len(np.unique(both))
                 if 100 * (len(both) - union) >= percent * union:
@@ -171,14 +193,69 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
-    one, other = (
-        sets.select(F.col("id").alias(n), F.col("signature").alias(f"sign_{n}"), F.col("shingles").alias(f"set_{n}"))
-        for n in "ab"
-    )
-    joined = pairs.join(one, "a").join(other, "b").select("a", "b", "sign_a", "sign_b", "set_a", "set_b")
+    one, other = (sets.select(F.col("id").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
+    joined = pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b")
     return joined.mapInArrow(run, "a long, b long")
 
 
+def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """(place, place of the first member of its group) for all sets that links connect."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several sets matter; they become the columns of 0-1 matrices.
+    shared = count > 1
+    keep = shared[column]
+    owner, column = owner[keep], (np.cumsum(shared) - 1)[column[keep]]
+    order = column.argsort(kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    for start in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, (start, start + 4096))
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        both += holds @ holds.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        least = np.where(linked, first, len(sets)).min(axis=1)
+        if (least == first).all():
+            return [(i, f) for i, f in enumerate(first.tolist()) if i != f]
+        first = least
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all near copies within each family (node, root)."""
+    counts = families.groupBy("root").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile")
+    placed = families.join(counts, "root").select("root", F.col("node").alias("id"), "tiles", tile)
+    met = placed.select("root", "id", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    pair = [F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")]
+    tiles = met.select("root", *pair, "id").join(sets, "id").repartition("root", "low", "high")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, members = None, [], []
+
+        def links() -> Iterator[pa.RecordBatch]:
+            found = _spanning_links(members, percent) if len(ids) > 1 else []
+            if found:
+                columns = [pa.array([ids[place[end]] for place in found], pa.int64()) for end in (0, 1)]
+                yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in ("root", "low", "high")))
+            for new, doc_id, shingles in zip(keys, batch.column("id").to_pylist(), batch.column("shingles")):
+                if new != key:
+                    yield from links()
+                    key, ids, members = new, [], []
+                ids.append(doc_id)
+                members.append(shingles.values.to_numpy())
+        yield from links()
+
+    return tiles.sortWithinPartitions("root", "low", "high", "id").mapInArrow(run, "a long, b long")
+
+
 def near_copies(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -206,38 +283,50 @@ def near_copies(
     shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     active = stored(members.join(shared.select("bucket", "hub"), "bucket"), "buckets")
 
-    candidates = signed.select("id", "signature").join(active.select("id").distinct(), "id", "left_semi")
-    sets = stored(_full_sets(docs.join(candidates, "id"), words), "sets")
+    sets = stored(_full_sets(docs.join(active.select("id").distinct(), "id", "left_semi"), words), "sets")
+    sketches = signed.select("id", F.col("n_shingles").alias("n"), "sketch")
+
+    shared = active.where("id > hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
+    nearest = shared.groupBy("id").agg(F.max_by("hub", "n").alias("hub_id")).join(sketches, "id")
+    hubs = sketches.select(F.col("id").alias("hub_id"), F.struct("n", "sketch").alias("hub"))
+    related = nearest.join(hubs, "hub_id").where(_may_link(percent))
+    families = connected_components(related.select(F.col("id").alias("a"), F.col("hub_id").alias("b")))
+    links = stored(_links_in_families(families, sets, percent), "links-0")
 
-    # First each document meets the least hub of its buckets only: most groups become one component.
-    pairs = active.where("id > hub").groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b"))
-    active, hubs, turn = active.select("bucket", "id"), FIRST_HUBS, 0
-    links = checked = roots = None
+    families = families.select(F.col("node").alias("id"), F.col("root").alias("family"))
+    active = active.select("bucket", "id").join(families, "id", "left")
+    active = active.select("bucket", "id", F.coalesce("family", "id").alias("family"))
+    checked, hubs, turn = None, FIRST_HUBS, 0
     while True:
-        pairs = stored(pairs, f"pairs-{turn}")
-        found = stored(_confirm(pairs, sets, percent), f"links-{turn}")
-        links = found if links is None else links.unionByName(found)
-        checked = pairs if checked is None else checked.unionByName(pairs)
+        turn += 1
         roots = connected_components(links)
-        placed = active.select("bucket", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
-        placed = placed.select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        open_buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        active = stored(placed.join(open_buckets.where("low < high").select("bucket"), "bucket"), f"open-{turn}")
+        placed = active.join(roots.withColumnRenamed("node", "id"), "id", "left")
+        placed = placed.select("bucket", "id", "family", F.coalesce("root", "id").alias("root"))
+        unsettled = placed.groupBy("bucket").agg(
+            *[f(c).alias(f"{c}_{f.__name__}") for c in ("root", "family") for f in (F.min, F.max)],
+            F.count("*").alias("members"),
+        )
+        unsettled = unsettled.where("root_min < root_max and family_min < family_max").select("bucket", "members")
+        active = stored(placed.join(unsettled, "bucket").join(sketches, "id"), f"open-{turn}")
         if active.isEmpty():
             break
-        turn += 1
-        slot = F.pmod(F.xxhash64("id"), F.lit(hubs))
-        chosen = active.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("id", "root")).alias("hub"))
-        chosen = chosen.select("bucket", F.col("hub.id").alias("hub"), F.col("hub.root").alias("hub_root"))
+        slot = F.when(F.col("members") <= hubs, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(hubs)))
+        chosen = active.groupBy("bucket", slot.alias("slot")).agg(
+            F.min(F.struct("id", "root", "family", "n", "sketch")).alias("hub")
+        )
+        apart = (F.col("root") != F.col("hub.root")) & (F.col("family") != F.col("hub.family"))
         pairs = (
             active.join(chosen, "bucket")
-            .where("root <> hub_root")
-            .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
+            .where(apart & _may_link(percent))
+            .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
             .distinct()
-            .join(checked, ["a", "b"], "left_anti")
         )
-        active = active.join(chosen.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti")
-        hubs *= 4
+        pairs = stored(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), f"pairs-{turn}")
+        checked = pairs if checked is None else checked.unionByName(pairs)
+        links = links.unionByName(stored(_confirm(pairs, sets, percent), f"links-{turn}"))
+        active = active.join(chosen.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
+        active = active.select("bucket", "id", "family")
+        hubs *= 8
 
     owner = classes.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("root"))
     return (
