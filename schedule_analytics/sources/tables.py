@@ -7,6 +7,7 @@ schema, so that column pruning and filters reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schedule_analytics import schemas
 
@@ -44,3 +45,9 @@ def stream_path(tables_dir: str, name: str) -> str:
     single-file table into a pattern that the source can list as well.
     """
     return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
+
+
+def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A calendar delivered as comma-separated text with a header, its columns taken by name and in any order."""
+    delivered = spark.read.option("header", "true").csv(path)
+    return delivered.select(*[F.col(f.name).cast("string") for f in schemas.CALENDAR_FEED.fields])

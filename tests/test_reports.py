@@ -4,7 +4,10 @@ import datetime as dt
 
 from schedule_analytics import schemas
 from schedule_analytics.functions.html_fields import extract_records
-from schedule_analytics.operators import workload
+from schedule_analytics.operators import calendar as cal_ops
+from schedule_analytics.operators import pages, workload
+from schedule_analytics.plans import text_jobs
+from schedule_analytics.sources.tables import read_calendar_csv
 
 
 def _at(day, hour, minute=0):
@@ -66,3 +69,31 @@ def test_field_values_come_from_one_child():
     }
     for inner, value in cases.items():
         assert extract_records(f"<li class='item k'>{fields.format(inner)}</li>", "item", ("f",)) == [{"f": value}]
+
+
+def test_calendar_from_a_csv_file(spark, tmp_path):
+    file = tmp_path / "calendar.csv"
+    file.write_text(
+        "ano,data,mes_referencia,dia_da_semana,dia_util,feriado,semana_do_ano,mes,nota\n"
+        "2024,02/01/2024,1/1/2024,Terça-feira,1,0,,1,x\n2024,late,1/1/2024,?,1,0,1,1,x\n",
+        encoding="utf-8",
+    )
+    rows = cal_ops.type_calendar(read_calendar_csv(spark, str(file))).collect()
+    assert [(r.meeting_date, r.weekday_name, r.is_business_day, r.week_of_year) for r in rows] == [
+        (dt.date(2024, 1, 2), "Terça-feira", 1, None)
+    ]
+
+
+def test_date_spine_has_every_day_once(spark):
+    days = pages.date_spine(spark, dt.date(2024, 2, 27), dt.date(2024, 3, 1)).collect()
+    assert sorted(r[0].day for r in days) == [1, 27, 28, 29]
+    assert pages.date_spine(spark, dt.date(2024, 3, 2), dt.date(2024, 3, 1)).collect() == []
+
+
+def test_top_terms_are_ranked_by_rows_then_text(spark, tmp_path):
+    titles = ["sala norte", "sala sul", "sala de norte", None]
+    rows = [(i, _at(2, 9), _at(2, 10), t, None) for i, t in enumerate(titles)]
+    spark.createDataFrame(rows, schemas.MEETINGS).write.parquet(f"{tmp_path}/meetings.parquet")
+    spark.createDataFrame([("de",)], "word string").write.parquet(f"{tmp_path}/title_stop_words.parquet")
+    got = [tuple(r) for r in text_jobs.top_title_terms_job(spark, str(tmp_path), k=4).collect()]
+    assert sorted(got) == [(1, "sala", 3), (2, "norte", 2), (3, "sala norte", 2), (4, "sala sul", 1)]
