@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Folder the cluster shares for checkpoints and intermediate tables.
 
-    ``spark.checkpoint.dir`` wins; otherwise the session's warehouse folder is
-    used. The checkpoint folder of the context is set from it when missing so
-    that ``DataFrame.checkpoint`` works.
+    ``spark.checkpoint.dir`` wins. Only a local session may do without it and
+    uses its warehouse folder; on a cluster that could be a folder of a single
+    machine, so there it is an error. The checkpoint folder of the context is set
+    from it when missing so that ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
         root = root.rstrip("/") + "/_schedule_analytics"
     if not sc.getCheckpointDir():
