@@ -32,7 +32,7 @@ BANDS = 32
 ROWS_PER_BAND = 5
 BLOCK_BYTES = 1_000_000
 # Hubs per bucket in the first full round; later rounds take more. In a bucket no larger, all are hubs.
-FIRST_HUBS = 64
+FIRST_HUBS = 4096
 
 # Members of a family that are compared with each other at once.
 TILE_DOCS = 128
