@@ -84,7 +84,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixture = mixing.plan_mixture(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, shards=16)
     totals = mixture.sources.select(F.col("source").alias("name"), "source_size", "target")
     placed = mixture.place(mixture.sizes, "id", "source")
-    return placed.join(totals, F.col("source").eqNullSafe(F.col("name"))).select(
+    return placed.join(F.broadcast(totals), F.col("source").eqNullSafe(F.col("name"))).select(
         F.col("id").alias("doc_id"),
         "size",
         "source_size",

@@ -65,7 +65,8 @@ class Mixture:
     def place(self, df: DataFrame, id_col: str, source_col: str) -> DataFrame:
         """Add ``__copies``, the (pass, shard) of each time the mix takes the row; null if never."""
         named = F.col(source_col).eqNullSafe(F.col("__s.source"))
-        dealt = df.join(self.sources.select(F.struct("source", "blocks").alias("__s")), named)
+        # One row per source, all of which the driver has held already.
+        dealt = df.join(F.broadcast(self.sources.select(F.struct("source", "blocks").alias("__s"))), named)
         dealt = dealt.withColumn("__b", _block(id_col, F.col("__s.blocks"), self.seed))
         plan = self.plan.select(F.struct("source", "block").alias("__p"), F.col("copies").alias("__copies"))
         fits = (F.coalesce(F.col(source_col), F.lit("")) == F.coalesce(F.col("__p.source"), F.lit(""))) & (
@@ -107,7 +108,7 @@ def plan_mixture(
     ]
     sources = spark.createDataFrame(rows, "number int, source string, source_size long, target double, blocks long")
 
-    dealt = sizes.withColumnRenamed("source", "name").join(sources, F.col("name").eqNullSafe(F.col("source")))
+    dealt = sizes.withColumnRenamed("source", "name").join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("source")))
     blocks = dealt.groupBy("number", _block("id", F.col("blocks"), seed).alias("block")).agg(F.sum("size").alias("size"))
     order = Window.partitionBy("number").orderBy("block")
     running = blocks.select(
