@@ -9,7 +9,9 @@ so any store that Spark reaches can hold them.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,7 +24,7 @@ from schedule_analytics.session import ship_package
 LANES = 32
 STEPS = 1024
 CHECKPOINT_STEPS = 256
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 2_000_000
 PRECISION = 20
 
 _U = np.uint64
@@ -59,9 +61,11 @@ def encode_segment(tokens: np.ndarray) -> dict[str, object]:
     starts = np.concatenate(([0], np.cumsum(frequencies)[:-1])).astype(_U)
     size = LANES * STEPS
     blocks = -(-len(tokens) // size)
-    padded = np.full(blocks * size, symbols[frequencies.argmax()], dtype=np.int64)
+    padded = np.full(blocks * size, symbols[frequencies.argmax()], dtype=np.int32)
     padded[: len(tokens)] = tokens
-    places = np.searchsorted(symbols, padded).reshape(blocks, STEPS, LANES).transpose(1, 0, 2).reshape(STEPS, -1)
+    place = np.zeros(int(symbols[-1]) + 1, dtype=np.int32)
+    place[symbols] = np.arange(len(symbols))
+    places = place[padded].reshape(blocks, STEPS, LANES).transpose(1, 0, 2).reshape(STEPS, -1)
 
     state = np.full(blocks * LANES, _LEAST, dtype=_U)
     words = np.zeros((STEPS, blocks * LANES), dtype="<u4")
@@ -151,7 +155,7 @@ def write_tokens(
                 tokens = encode([t or "" for t in rows.column(1).to_pylist()])
                 for doc_id, found in zip(rows.column(0).to_pylist(), tokens):
                     ids.append(doc_id)
-                    parts.append(np.append(found, end_id).astype(np.int64))
+                    parts.append(np.append(found, end_id).astype(np.int32))
                     size += len(parts[-1])
                     if size >= SEGMENT_TOKENS:
                         yield flush()
@@ -210,27 +214,47 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 _WORD_IDS: dict[str, dict[str, bytes]] = {}
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 _ENDS = ".,;:!?"
 
 
 def library_tokenizer(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
     """Encoder of a tokenizers-library definition (its JSON text) that drops white space between words.
 
-    The library encodes each new word once. Punctuation behind a word of letters
-    is a word of its own to such a tokenizer, and so is looked up apart.
+    The library encodes each new word once, and words of letters many at a time:
+    their last tokens tell where they end. Punctuation behind a word of letters is
+    a word of its own to such a tokenizer, and so is looked up apart.
     """
+    # Spark runs a task per core already; more threads would only take turns.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(definition)
     library.encode_special_tokens = True
     known = _WORD_IDS.setdefault(definition, {"": b""})
+    suffix = library.model.end_of_word_suffix
+    last = np.zeros(library.get_vocab_size(), dtype=bool)
+    last[[i for token, i in library.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def encode_all(texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn_letters(words: list[str]) -> None:
+        for start in range(0, len(words), 1000):
+            some = words[start : start + 1000]
+            packed = encode_all([" ".join(some)])[0]
+            ends = (np.flatnonzero(last[np.frombuffer(packed, dtype="<u4")]) * 4 + 4).tolist()
+            # Lower case can split a rare letter in two; its block is encoded word by word.
+            single = len(ends) == len(some)
+            known.update(zip(some, [packed[a:b] for a, b in zip([0, *ends], ends)] if single else encode_all(some)))
 
     def learn(words: set[str]) -> None:
         split = {w: (s, w[len(s) :]) for w in words if (s := w.rstrip(_ENDS)) != w and s.isalpha()}
-        new = list(words.difference(split).union(*split.values()).difference(known))
-        found = library.encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
+        new = words.difference(split).union(*split.values()).difference(known)
+        letters = [w for w in new if w.isalpha()]
+        learn_letters(letters)
+        others = list(new.difference(letters))
+        known.update(zip(others, encode_all(others)))
         known.update((w, known[a] + known[b]) for w, (a, b) in split.items())
 
     def encode(texts: list[str]) -> list[np.ndarray]:
