@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schedule_analytics.llm.url_filter import host_of
-from schedule_analytics.session import ship_package
+from schedule_analytics.session import fresh_folder, ship_package
 
 # A subtree is a template if it is on at least so many different pages and on this share of the host's.
 TEMPLATE_PAGES = 10
@@ -168,6 +168,7 @@ def site_templates(
     Copies of a page count once, so a repeated article is no template. At most
     ``1 / least_share`` times an average page's subtrees remain for a host.
     """
+    ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +188,11 @@ def site_templates(
     counts = counts.where(F.col("n") >= least_pages)
     totals = counts.where("mark = 0").select("host", F.col("n").alias("pages"))
     common = counts.where("mark <> 0").join(totals, "host").where(F.col("n") >= F.col("pages") * least_share)
-    return common.groupBy("host").agg(F.collect_list("mark").alias("templates"))
+    # As a stored table the templates have a known size: few enough to send to all tasks, or else a join
+    # that the runtime can split at a large host. The pages themselves then need not move.
+    path = fresh_folder(pages.sparkSession, "site-templates")
+    common.groupBy("host").agg(F.collect_list("mark").alias("templates")).write.parquet(path)
+    return pages.sparkSession.read.parquet(path)
 
 
 def extract_text(
