@@ -214,7 +214,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 _WORD_IDS: dict[str, dict[str, bytes]] = {}
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
 _ENDS = ".,;:!?"
 
 
