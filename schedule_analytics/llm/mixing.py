@@ -14,17 +14,16 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schedule_analytics.session import fresh_folder
+from schedule_analytics.session import fresh_folder, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 GREATEST_SHARE = 3.0
 BLOCK_WORDS = 1_000_000
 LEAST_BLOCKS = 1024
-# Blocks behind the quota's end that are tried one by one to close the gap to the target.
-FILL_BLOCKS = 64
 
 
 def target_words(sizes: Sequence[int], weights: Sequence[float], greatest: float = GREATEST_SHARE) -> list[float]:
@@ -92,9 +91,10 @@ def plan_mixture(
 
     Sources take the ``weights`` in turn, in code-point order with null last.
     The mix has as many words as the input; a null text has none. Passed through
-    the driver: one row per source, and FILL_BLOCKS rows for each.
+    the driver: one row per source.
     """
     spark = df.sparkSession
+    ship_package(spark)
     folder = fresh_folder(spark, "mixing")
     sizes = df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words_in(text_col).alias("size"))
     sizes.write.parquet(f"{folder}/sizes")
@@ -120,30 +120,31 @@ def plan_mixture(
     # Whole passes, and what the last one still has to bring.
     passes = [int(t // n) if n else 0 for (_, n), t in zip(totals, targets)]
     gaps = [t - p * n for (_, n), t, p in zip(totals, targets, passes)]
-    goals = spark.createDataFrame(list(zip(range(len(totals)), gaps)) or [(0, 0.0)], "number int, gap double")
-    ends = running.join(goals, "number").groupBy("number").agg(
+    goals = spark.createDataFrame(
+        list(zip(range(len(totals)), gaps, passes)) or [(0, 0.0, 0)], "number int, gap double, passes long"
+    )
+    ends = running.join(goals, "number").groupBy("number", "gap", "passes").agg(
         F.count("*").alias("n"),
         F.sum(F.when(F.col("upto") <= F.col("gap"), 1).otherwise(0)).alias("prefix"),
         F.max(F.when(F.col("upto") <= F.col("gap"), F.col("upto")).otherwise(0)).alias("words"),
     )
     ends.write.parquet(f"{folder}/ends")
     ends = spark.read.parquet(f"{folder}/ends")
-    behind = running.join(ends, "number").where(f"place > prefix and place <= prefix + {FILL_BLOCKS}")
-    extra = _fill(behind.select("number", "place", "size").collect(), ends.collect(), gaps)
-
-    counts = {r.number: (r.n, r.prefix) for r in ends.collect()}
-    quotas = np.array(
-        [passes[i] * counts.get(i, (0, 0))[0] + counts.get(i, (0, 0))[1] + len(extra.get(i, ())) for i in range(len(totals))],
-        dtype=np.int64,
-    )
+    behind = running.join(ends, "number").where("place > prefix and size > 0 and size <= gap - words")
+    behind = behind.selectExpr("number", "place", "size", "gap - words as room", "passes * n + prefix as turn")
+    filled = behind.groupBy("number").applyInArrow(_fill, "number int, place int, turn long")
+    filled.write.parquet(f"{folder}/filled")
+    filled = spark.read.parquet(f"{folder}/filled")
+
+    extra = dict(map(tuple, filled.groupBy("number").count().collect()))
+    counts = {r.number: r.passes * r.n + r.prefix for r in ends.collect()}
+    quotas = np.array([counts.get(i, 0) + extra.get(i, 0) for i in range(len(totals))], dtype=np.int64)
     draw, taken, ranges = np.random.default_rng(seed), np.zeros(len(totals), dtype=np.int64), []
     for shard, quota in enumerate(split_quotas(quotas, shards, draw) if len(totals) else ()):
         ranges += [(i, shard, int(taken[i]), int(taken[i] + n - 1)) for i, n in enumerate(quota.tolist()) if n]
         taken += quota
     drawn = spark.createDataFrame(ranges, "number int, shard int, first long, last long")
     drawn = drawn.select("number", "shard", F.explode(F.sequence("first", "last")).alias("turn"))
-    filled = [(i, t, passes[i] * counts[i][0] + counts[i][1] + k) for i, found in extra.items() for k, t in enumerate(found)]
-    filled = spark.createDataFrame(filled, "number int, place int, turn long")
     turns = drawn.join(ends, "number").join(filled, ["number", "turn"], "left")
     turns = turns.select(
         "number", "shard", F.expr("int(turn div n)").alias("pass"),
@@ -155,15 +156,21 @@ def plan_mixture(
     return Mixture(sizes, sources, spark.read.parquet(f"{folder}/plan"), seed)
 
 
-def _fill(behind: list, ends: list, gaps: list[float]) -> dict[int, list[int]]:
-    """Blocks behind each quota that still fit the source's target, taken in order."""
-    left = {r.number: gaps[r.number] - r.words for r in ends}
-    extra: dict[int, list[int]] = {}
-    for number, place, size in sorted(map(tuple, behind)):
-        if 0 < size <= left[number]:
-            left[number] -= size
-            extra.setdefault(number, []).append(place)
-    return extra
+def _fill(behind: pa.Table) -> pa.Table:
+    """Blocks behind a source's quota that still fit its target, taken in order, and their turns."""
+    number, room, turn = (behind[name][0].as_py() for name in ("number", "room", "turn"))
+    places = []
+    for place, size in sorted(zip(behind["place"].to_pylist(), behind["size"].to_pylist())):
+        if size <= room:
+            room -= size
+            places.append(place)
+    return pa.table(
+        {
+            "number": pa.array([number] * len(places), pa.int32()),
+            "place": pa.array(places, pa.int32()),
+            "turn": pa.array(range(turn, turn + len(places)), pa.int64()),
+        }
+    )
 
 
 def words_in(text_col: str) -> Column:

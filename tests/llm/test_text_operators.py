@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from schedule_analytics.llm import html_text, language, mixing, near_dedup, token_files, url_filter
@@ -177,6 +178,19 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix(df.where("false"), (1,), 4).collect() == []
 
 
+def test_long_document_does_not_keep_a_source_from_its_target(spark):
+    """One document longer than what is missing lies before most blocks; all of those can still close the gap."""
+    rows = [(i, "a", "w " * 20) for i in range(3000)] + [(i, "b", "w " * 20) for i in range(10_000, 12_600)]
+    block = mixing._block("id", F.lit(mixing.LEAST_BLOCKS), 0)
+    early = spark.range(20_000, 40_000).where(block == 5).first().id
+    df = spark.createDataFrame(rows + [(early, "a", "w " * 40_000)], "doc_id long, source string, text string")
+    mixture = mixing.plan_mixture(df, (1, 3), 4)
+    taken = mixture.place(mixture.sizes, "id", "source").where("source = 'a'")
+    taken = taken.agg(F.sum(F.col("size") * F.coalesce(F.size("__copies"), F.lit(0)))).first()[0]
+    target = mixture.sources.where("source = 'a'").first().target
+    assert 20_000 < target < 40_000 and taken == pytest.approx(target, abs=20)
+
+
 def test_token_files_give_back_the_librarys_ids(spark):
     rnd = random.Random(8)
     letters = "aabeé.,!?' \n\t1Aßñ漢\x1c"
