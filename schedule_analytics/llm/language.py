@@ -155,28 +155,49 @@ def fit(
     sample_docs: int = SAMPLE_DOCS,
     sample_chars: int = SAMPLE_CHARS,
 ) -> LanguageModel:
-    """Sample up to ``sample_docs`` labelled texts per language, ``sample_chars`` characters of each language in all.
+    """Sample up to ``sample_docs`` labelled texts per language, ``sample_chars`` bytes of each language in all.
 
-    The texts are picked by a hash of their id, and each gives an equal part. Rows without label or text are
-    left out; only the sample reaches the driver.
+    Different texts are picked by a hash of their id. They share the room equally, and what short ones leave
+    goes to the longer ones, each of which gives a slice from a place drawn by its hash. Rows without label or
+    text are left out; only the sample reaches the driver.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (
-        usable.select(id_col, lang_col, F.row_number().over(order).alias("place")).where(F.col("place") <= sample_docs)
-    ).collect()
-    per_text = max(1, sample_chars // sample_docs)
-    texts = (
-        usable.where(F.col(id_col).isin([r[0] for r in chosen]))
-        .select(lang_col, F.substring(text_col, 1, per_text))
-        .distinct()
-        .collect()
+    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"),
+        F.xxhash64(id_col).alias("draw"),
     )
-    samples: dict[str, bytes] = {}
-    for lang, text in sorted(map(tuple, texts)):
-        room = sample_chars - len(samples.get(lang, b""))
-        samples[lang] = samples.get(lang, b"") + word_bytes(f"{text} ").tobytes()[: max(0, room)]
-    return LanguageModel(samples)
+    different = usable.groupBy("lang", "mark").agg(F.min("draw").alias("draw"), F.max(F.char_length("text")).alias("size"))
+    order = Window.partitionBy("lang").orderBy("draw", "mark")
+    chosen = different.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
+    found: dict[str, list[tuple[int, int]]] = {}
+    for lang, mark, size in chosen.select("lang", "mark", "size").collect():
+        found.setdefault(lang, []).append((mark, size))
+    slices = [
+        (lang, mark, 1 + mark % (size - width + 1), width)
+        for lang, texts in found.items()
+        for (mark, size), width in zip(texts, _shares([size for _, size in texts], sample_chars))
+    ]
+    slices = labelled.sparkSession.createDataFrame(slices, "lang string, mark long, first int, width int")
+    taken = usable.join(F.broadcast(slices), ["lang", "mark"])
+    taken = taken.select("lang", "mark", F.expr("substring(text, first, width)").alias("text")).distinct().collect()
+    parts: dict[str, list[bytes]] = {}
+    for lang, _, text in sorted(map(tuple, taken)):
+        parts.setdefault(lang, []).append(word_bytes(f"{text} ").tobytes())
+    # A character can take several bytes, so the room is shared once more.
+    return LanguageModel(
+        {
+            lang: b"".join(p[:width] for p, width in zip(texts, _shares(list(map(len, texts)), sample_chars)))
+            for lang, texts in parts.items()
+        }
+    )
+
+
+def _shares(sizes: list[int], room: int) -> list[int]:
+    """Equal shares of the room, where what small sizes leave goes to the others."""
+    shares = [0] * len(sizes)
+    for done, i in enumerate(sorted(range(len(sizes)), key=sizes.__getitem__)):
+        shares[i] = min(sizes[i], room // (len(sizes) - done))
+        room -= shares[i]
+    return shares
 
 
 _PARSERS: dict[int, Parser] = {}

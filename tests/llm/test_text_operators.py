@@ -77,6 +77,19 @@ def test_held_out_languages(spark, sf_medium):
     assert right > 0.97 and all(0 <= r.score <= 1 for r in found)
 
 
+def test_few_texts_fill_the_sample(spark):
+    """Texts made up for the test: long ones with a common opening, one of them twice, and one of wide characters."""
+    rnd = random.Random(6)
+    opening = "all rights reserved " * 30
+    texts = [opening + " ".join(f"{rnd.choice('abcdef')}{rnd.choice('xyz')}" for _ in range(3000)) for _ in range(3)]
+    rows = [(i, t, "en") for i, t in enumerate([*texts, texts[0]])]
+    rows += [(10 + i, letter * 30_000, "zh") for i, letter in enumerate("漢字文")]
+    samples = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string")).samples
+    assert len(samples["en"]) == sum(len(t) + 1 for t in texts)
+    assert language.SAMPLE_CHARS - 3 <= len(samples["zh"]) <= language.SAMPLE_CHARS
+    assert all(letter.encode() in samples["zh"] for letter in "漢字文")
+
+
 def test_texts_without_letters_have_no_language(spark):
     texts = [None, "", " 12 !?", "der Hund", "the dog", "the dog " * 30_000, "漢字"]
     df = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
