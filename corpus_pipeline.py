@@ -24,8 +24,12 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Documents whose text has a language; those without text or letters go.
 
     A document without a label gets the predicted one; labels stay as they are.
+    Where no document has a label, none can be predicted, and all texts with letters stay.
     """
-    found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    model = language.fit(docs)
+    if not model.samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     found = found.select("doc_id", "lang_pred").distinct()
     kept = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
     return kept.select(*docs.columns)
