@@ -52,7 +52,7 @@ _SIBLINGS = {
     "option": (("option",), ("select",)),
     "body": (("head",), ()),
 }
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 # Words in class names, ids and roles that mark what does not belong to the main text.
 _JUNK_NAMES = frozenset(
@@ -62,6 +62,8 @@ _JUNK_NAMES = frozenset(
     "navbar navigation widget pagination pager toolbar login signup search contentinfo footer form".split()
 )
 _WORDS = re.compile(r"[a-z]+")
+# Within an article, an id is often the anchor of a heading or passage; only on these does it name a part of the page.
+_BOXES = frozenset("div ul ol".split())
 
 
 def _is_junk(tag: str, attributes: str, in_content: bool) -> bool:
@@ -69,8 +71,15 @@ def _is_junk(tag: str, attributes: str, in_content: bool) -> bool:
         return True
     if not attributes or tag in _WHOLE_PAGE:
         return False
-    words = {w for m in _NAMES.findall(attributes) for w in _WORDS.findall("".join(m).lower())}
-    return bool(words & _JUNK_NAMES) or "header" in words and not in_content or bool(_HIDDEN.search(attributes))
+    if _HIDDEN.search(attributes):
+        return True
+    names = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)]
+    if in_content:
+        # "related-work" is a topic, "related" or "social-share" is not: all words of a name must be such marks.
+        whole = [_WORDS.findall(n) for kind, value in names if kind != "id" or tag in _BOXES for n in value.split()]
+        return any(words and _JUNK_NAMES.issuperset(words) for words in whole)
+    words = {w for _, value in names for w in _WORDS.findall(value)}
+    return bool(words & _JUNK_NAMES) or "header" in words
 
 
 class Page:
@@ -120,7 +129,7 @@ class Page:
             if self.open[depth][0] in stops:
                 break
         top = self.open[-1]
-        junk = top[2] or _is_junk(tag, attributes, top[3])
+        junk = top[2] or _is_junk(tag, attributes, top[3] or tag in _CONTENT)
         content = not junk and tag in _CONTENT
         if content:
             for element in self.open:

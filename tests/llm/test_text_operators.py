@@ -147,6 +147,15 @@ def test_main_text_of_odd_markup():
     assert html_text.Page("").text(()) == "" and html_text.Page("plain <b>x</b>y").text(()) == "plain xy"
 
 
+def test_topics_of_an_article_are_no_page_parts():
+    page = html_text.Page(
+        "<div class=related-posts>R</div><article class='post has-comments'><section id=related-work>one</section>"
+        "<h2 id='social-history'>two</h2><h3 id=search>three</h3><p class='notice-period'>four</p>"
+        "<div class='box social-share'>S</div><div role=search>Q</div><div id=comments>C</div></article>"
+    )
+    assert page.text(()) == "one two three four"
+
+
 def test_site_templates_are_removed(spark):
     """Pages made up for the test: one block recurs on all pages of a host, one article has many copies."""
     source = "<body><div>Buy our things</div><div><p>Story {0}</p><p>More {0}</p></div></body>"
