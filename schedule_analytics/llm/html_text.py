@@ -2,8 +2,9 @@
 
 Menus, forms, scripts and the like go by their tags and class names. What a site
 repeats under neutral names is found by counting: every element subtree of a
-page is hashed, Spark counts in how many different pages of the host each hash
-occurs, and subtrees that recur across many of them are deleted.
+page is hashed, Spark counts in how many different pages of the host, and of its
+section by the first part of the path, each hash occurs, and subtrees that recur
+across many of them are deleted.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schedule_analytics.llm.url_filter import host_of
+from schedule_analytics.llm.url_filter import host_of, path_of
 from schedule_analytics.session import fresh_folder, ship_package
 
-# A subtree is a template if it is on at least so many different pages and on this share of the host's.
+# A subtree is a template if it is on at least so many different pages and on this share of the host's or section's.
 TEMPLATE_PAGES = 10
 TEMPLATE_SHARE = 0.5
 
@@ -168,14 +169,19 @@ class Page:
         return " ".join("".join([p if k else " " for p, k in zip(self.pieces, keep)]).split())
 
 
+def _section_of(url: Column) -> Column:
+    """Host and first part of the path; the host alone where the path has none."""
+    return F.concat(host_of(url), F.regexp_extract(path_of(url), "^/[^/]+", 0))
+
+
 def site_templates(
     pages: DataFrame, url_col: str = "url", html_col: str = "html",
     least_pages: int = TEMPLATE_PAGES, least_share: float = TEMPLATE_SHARE,
 ) -> DataFrame:
-    """Subtrees that recur across a host's pages: (host, templates array<long>).
+    """Subtrees that recur across the pages of a host or section: (site, templates array<long>).
 
-    Copies of a page count once, so a repeated article is no template. At most
-    ``1 / least_share`` times an average page's subtrees remain for a host.
+    A section is named by host and first part of the path. Copies of a page count once, so a repeated article
+    is no template. At most ``1 / least_share`` times an average page's subtrees remain for a site.
     """
     ship_package(pages.sparkSession)
 
@@ -184,23 +190,27 @@ def site_templates(
             found = [Page(source or "") for source in batch.column(1).to_pylist()]
             columns = [
                 batch.column(0),
+                batch.column(2),
                 pa.array([p.fingerprint() for p in found], pa.int64()),
                 pa.array([list({s[0] for s in p.subtrees}) for p in found], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "page", "subtrees"])
-
-    sources = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    parsed = sources.mapInArrow(run, "host string, page long, subtrees array<long>")
-    # Mark 0 stands for the page itself, so one aggregation also counts the host's pages.
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "section", "page", "subtrees"])
+
+    url = F.col(url_col)
+    sources = pages.select(host_of(url).alias("host"), F.col(html_col).alias("html"), _section_of(url).alias("section"))
+    parsed = sources.mapInArrow(run, "host string, section string, page long, subtrees array<long>")
+    sites = F.explode(F.array_distinct(F.array("host", "section"))).alias("site")
+    parsed = parsed.select(sites, "page", "subtrees")
+    # Mark 0 stands for the page itself, so one aggregation also counts the site's pages.
     marks = F.explode(F.array_append("subtrees", F.lit(0).cast("long"))).alias("mark")
-    counts = parsed.select("host", "page", marks).distinct().groupBy("host", "mark").agg(F.count("*").alias("n"))
+    counts = parsed.select("site", "page", marks).distinct().groupBy("site", "mark").agg(F.count("*").alias("n"))
     counts = counts.where(F.col("n") >= least_pages)
-    totals = counts.where("mark = 0").select("host", F.col("n").alias("pages"))
-    common = counts.where("mark <> 0").join(totals, "host").where(F.col("n") >= F.col("pages") * least_share)
+    totals = counts.where("mark = 0").select("site", F.col("n").alias("pages"))
+    common = counts.where("mark <> 0").join(totals, "site").where(F.col("n") >= F.col("pages") * least_share)
     # As a stored table the templates have a known size: few enough to send to all tasks, or else a join
-    # that the runtime can split at a large host. The pages themselves then need not move.
+    # that the runtime can split at a large site. The pages themselves then need not move.
     path = fresh_folder(pages.sparkSession, "site-templates")
-    common.groupBy("host").agg(F.collect_list("mark").alias("templates")).write.parquet(path)
+    common.groupBy("site").agg(F.collect_list("mark").alias("templates")).write.parquet(path)
     return pages.sparkSession.read.parquet(path)
 
 
@@ -215,14 +225,18 @@ def extract_text(
     columns are left out.
     """
     ship_package(pages.sparkSession)
-    sources = pages.select(id_col, url_col, F.col(html_col).alias("__html"), host_of(F.col(url_col)).alias("__host"))
-    joined = sources.join(templates.withColumnRenamed("host", "__host"), "__host", "left")
-    joined = joined.select(id_col, url_col, "__html", "templates")
+    url = F.col(url_col)
+    joined = pages.select(
+        id_col, url_col, F.col(html_col).alias("__html"), host_of(url).alias("__host"), _section_of(url).alias("__section")
+    )
+    for site in ("__host", "__section"):
+        joined = joined.join(templates.select(F.col("site").alias(site), F.col("templates").alias(f"{site}_marks")), site, "left")
+    joined = joined.select(id_col, url_col, "__html", "__host_marks", "__section_marks")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            texts = [Page(source or "").text(set(marks or ())) for source, marks in rows]
+            rows = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
+            texts = [Page(source or "").text({*(host or ()), *(section or ())}) for source, host, section in rows]
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=[id_col, url_col, "text"])
 

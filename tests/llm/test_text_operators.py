@@ -168,6 +168,16 @@ def test_site_templates_are_removed(spark):
     assert got == want | {200: "Buy our things Story x More x", 201: "", 202: ""}
 
 
+def test_templates_of_one_section_are_removed(spark):
+    """Pages made up for the test: one block recurs in a small section of a large host."""
+    blocks = "<body><div>{1}</div><div><p>Story {0}</p></div></body>"
+    pages = [(i, f"http://a.com/shop/{i}?x=1", blocks.format(i, "Buy our things")) for i in range(20)]
+    pages += [(i, f"http://a.com/news/{i}", blocks.format(i, f"On day {i}")) for i in range(20, 100)]
+    df = spark.createDataFrame(pages, "page_id int, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in html_text.extract_text(df, html_text.site_templates(df)).collect()}
+    assert got == {i: f"Story {i}" if i < 20 else f"On day {i} Story {i}" for i in range(100)}
+
+
 def test_targets_share_what_full_sources_leave():
     assert mixing.target_words([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
     assert mixing.target_words([10, 100, 100], [5, 2, 1]) == pytest.approx([30, 120, 60])
