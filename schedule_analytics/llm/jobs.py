@@ -14,10 +14,12 @@ from schedule_analytics.llm import (
     language,
     mixing,
     near_dedup,
+    pieces,
     sharding,
     token_files,
     url_filter,
     vector_search,
+    whitening,
 )
 from schedule_analytics.session import fresh_folder
 
@@ -89,7 +91,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.coalesce(F.size("__copies"), F.lit(0))).alias("taken"),
+        F.when(F.col("__copies").isNull(), 0).otherwise(F.col("size") * F.size("__copies")).alias("taken"),
         "source",
     )
 
@@ -135,7 +137,7 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "place",
         sharding.shard_of("id", 17).cast("int").alias("grown_shard"),
     )
-    columns = ["doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("int").alias("slot"), "grown_shard"]
+    columns = ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
     return sharding.number_slots(rows).select(*columns)
 
 
@@ -143,3 +145,41 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most similar vectors for every fiftieth vector."""
     vectors = _table(spark, tables_dir, "embeddings")
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a piece model and decode it again; digests of both show whether a codec changed."""
+    docs = _table(spark, tables_dir, "documents")
+    coded = pieces.encode(docs, _tokenizer("piece_bpe_32k.model"), decoded=True)
+    return coded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the eight principal directions of all vectors, each scaled to unit variance.
+
+    A row is one vector and component; ``identity_error`` shows how far the result is from white.
+    """
+    vectors = whitening.fixed_point(_table(spark, tables_dir, "embeddings"), scale=1024, offset=100_000)
+    schema = (
+        "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    )
+    model = whitening.fit(vectors, components=8)
+    if model is None:
+        return spark.createDataFrame([], schema)
+    rows = whitening.whiten(vectors, model)
+    error = whitening.identity_error(rows)
+    shares = (model.variances / model.total_variance).tolist() if model.total_variance else []
+    return rows.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, shares)), F.col("place") + 1).cast("double").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

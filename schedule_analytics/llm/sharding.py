@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 8 << 20
+MOST_TASKS = 20_000
 
 
 def shard_of(key: str, n_shards: int, seed: int = 0) -> Column:
@@ -33,7 +34,7 @@ def write_shards(
     """Write (id, text) of all rows in random order to ``path``, one folder ``shard=N`` per shard.
 
     A file holds whole buckets; ``bucket`` and ``place`` give the order within a
-    shard. A null text is written as null. The key ``id_col`` should be unique:
+    shard. A task permutes its buckets in turn. A null text is written as null. The key ``id_col`` should be unique:
     rows that share it share a bucket. The permutation follows from the seed and
     the number of shuffle partitions, so a task that runs again repeats it.
     """
@@ -46,7 +47,9 @@ def write_shards(
         shard_of("id", n_shards, seed).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(per_shard)).alias("bucket"),
         F.struct("id", "text").alias("row"),
-    ).repartition(max(n_shards * per_shard // 2, spark.sparkContext.defaultParallelism), "shard", "bucket")
+    ).repartition(
+        max(min(n_shards * per_shard // 2, MOST_TASKS), spark.sparkContext.defaultParallelism), "shard", "bucket"
+    )
     buckets = scattered.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     permuted = buckets.sortWithinPartitions("shard", "bucket").select(
         "shard", "bucket", F.posexplode(F.shuffle("rows", seed + 2)).alias("place", "row")

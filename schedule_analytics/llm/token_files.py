@@ -10,21 +10,26 @@ so any store that Spark reaches can hold them.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from schedule_analytics.llm.bpe import _blocks
+from schedule_analytics.llm.word_cache import WordCache
 from schedule_analytics.session import ship_package
 
 LANES = 32
 STEPS = 1024
 CHECKPOINT_STEPS = 256
 SEGMENT_TOKENS = 2_000_000
+BLOCK_CHARS = 8_000_000
 PRECISION = 20
 
 _U = np.uint64
@@ -126,14 +131,14 @@ def decode_segment(segment: dict[str, object], n_tokens: int) -> np.ndarray:
 def write_tokens(
     df: DataFrame,
     path: str,
-    tokenizer: Callable[[], Callable[[list[str]], list[np.ndarray]]],
+    tokenizer: Callable[[], Callable[[pa.Array], list[np.ndarray]]],
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> None:
     """Write the ids of all texts to ``path`` in ascending order of ``id_col``, ``end_id`` behind each text.
 
-    ``tokenizer`` makes, on a worker, the function from texts to arrays of ids.
+    ``tokenizer`` makes, on a worker, the function from an Arrow array of texts to arrays of ids.
     A null text counts as empty. Rows with equal ids stand next to each other.
     """
     ship_package(df.sparkSession)
@@ -149,10 +154,10 @@ def write_tokens(
             return pa.RecordBatch.from_pylist([row | encode_segment(np.concatenate(parts))], schema=schema)
 
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.slice(start, 500)
+            for start, end in _blocks(batch.column(1), BLOCK_CHARS):
+                rows = batch.slice(start, end - start)
                 part = rows.column(2)[0].as_py()
-                tokens = encode([t or "" for t in rows.column(1).to_pylist()])
+                tokens = encode(rows.column(1).fill_null(""))
                 for doc_id, found in zip(rows.column(0).to_pylist(), tokens):
                     ids.append(doc_id)
                     parts.append(np.append(found, end_id).astype(np.int32))
@@ -213,17 +218,20 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return segments.join(starts, ["part", "segment"]).mapInArrow(run, "doc_id long, start long, ids binary")
 
 
-_WORD_IDS: dict[str, dict[str, bytes]] = {}
-CACHED_WORDS = 600_000
+_WORD_IDS: dict[str, WordCache] = {}
+CACHED_WORDS = 300_000
 _ENDS = ".,;:!?"
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies write bytes that are no visible Latin-1 characters as characters from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
-def library_tokenizer(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
+def library_tokenizer(definition: str) -> Callable[[pa.Array], list[np.ndarray]]:
     """Encoder of a tokenizers-library definition (its JSON text) that drops white space between words.
 
-    The library encodes each new word once, and words of letters many at a time:
-    their last tokens tell where they end. Punctuation behind a word of letters is
-    a word of its own to such a tokenizer, and so is looked up apart.
+    Arrow finds the different words of a block; each new one is encoded once. Punctuation behind a
+    word of letters is a word of its own to such a tokenizer, and so is looked up apart.
     """
     # Spark runs a task per core already; more threads would only take turns.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -231,41 +239,47 @@ def library_tokenizer(definition: str) -> Callable[[list[str]], list[np.ndarray]
 
     library = Tokenizer.from_str(definition)
     library.encode_special_tokens = True
-    known = _WORD_IDS.setdefault(definition, {"": b""})
-    suffix = library.model.end_of_word_suffix
-    last = np.zeros(library.get_vocab_size(), dtype=bool)
-    last[[i for token, i in library.get_vocab().items() if suffix and token.endswith(suffix)]] = True
-
-    def encode_all(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn_letters(words: list[str]) -> None:
-        for start in range(0, len(words), 1000):
-            some = words[start : start + 1000]
-            packed = encode_all([" ".join(some)])[0]
-            ends = (np.flatnonzero(last[np.frombuffer(packed, dtype="<u4")]) * 4 + 4).tolist()
-            # Lower case can split a rare letter in two; its block is encoded word by word.
-            single = len(ends) == len(some)
-            known.update(zip(some, [packed[a:b] for a, b in zip([0, *ends], ends)] if single else encode_all(some)))
+    model = library.model
+    cache = _WORD_IDS.setdefault(definition, WordCache(CACHED_WORDS))
+
+    def packed(word: str) -> bytes:
+        """Ids of a word of Western letters, to which only lower case applies before the merges."""
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [t.id for t in model.tokenize(word)]).tobytes()
 
     def learn(words: set[str]) -> None:
-        split = {w: (s, w[len(s) :]) for w in words if (s := w.rstrip(_ENDS)) != w and s.isalpha()}
-        new = words.difference(split).union(*split.values()).difference(known)
-        letters = [w for w in new if w.isalpha()]
-        learn_letters(letters)
-        others = list(new.difference(letters))
-        known.update(zip(others, encode_all(others)))
+        # In lower case, the letter U+0130 ends in a mark, which joins the punctuation behind it.
+        split = {
+            w: (s, w[len(s) :]) for w in words if (s := w.rstrip(_ENDS)) != w and s.isalpha() and s[-1] != "\u0130"
+        }
+        new = cache.missing([words.difference(split), *split.values()])
+        others = [w for w in new if not _LETTERS.fullmatch(w)]
+        known = cache.words
+        known.update((w, packed(w)) for w in new.difference(others))
+        for start in range(0, len(others), 1000):
+            some = others[start : start + 1000]
+            encoded = library.encode_batch_fast(some, add_special_tokens=False)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
         known.update((w, known[a] + known[b]) for w, (a, b) in split.items())
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        new = set().union(*words).difference(known)
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        found = split.flatten().dictionary_encode()
+        words, places = found.dictionary.to_numpy(zero_copy_only=False), found.indices.to_numpy()
+        cache.make_room()
+        new = cache.missing([words])
         if new:
             learn(new)
-        ids = known.__getitem__
-        return [np.frombuffer(b"".join(map(ids, w)), dtype="<u4") for w in words]
+        ids = [cache.words[w] for w in words]
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        # Every word's ids lie end to end once; the texts pick them from there.
+        first, laid = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), dtype="<u4")
+        used = sizes[places]
+        ends = np.cumsum(used)
+        tokens = laid[np.repeat(first[places] - ends + used, used) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.concatenate(([0], ends))[np.cumsum(np.concatenate(([0], pc.list_value_length(split))))]
+        return [tokens[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
 
     return encode

@@ -41,8 +41,9 @@ def path_of(url: Column) -> Column:
 
 
 def _node(url: Column) -> Column:
-    """The address without scheme and fragment, which do not tell pages apart."""
-    return F.concat(host_of(url), path_of(url), _part(url, 3))
+    """The address without scheme and fragment, which do not tell pages apart; an empty path is ``/``."""
+    path = path_of(url)
+    return F.concat(host_of(url), F.when(path == "", "/").otherwise(path), _part(url, 3))
 
 
 def _absolute(link: Column, host: Column, path: Column) -> Column:
@@ -51,7 +52,7 @@ def _absolute(link: Column, host: Column, path: Column) -> Column:
     folder = F.regexp_replace(path, r"[^/]*$", "")
     return (
         F.when((link == "") | link.isNull(), None)
-        .when(link.contains("://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
         .when(link.startswith("/"), F.concat(F.lit("http://"), host, link))
         .otherwise(F.concat(F.lit("http://"), host, F.when(folder == "", "/").otherwise(folder), link))
@@ -61,15 +62,13 @@ def _absolute(link: Column, host: Column, path: Column) -> Column:
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Addresses that lead to the same page: (url, target).
 
-    A page names its target in a canonical link or an immediate refresh. Besides,
-    the mobile and ``www`` hosts and addresses with a query lead to the plain address.
+    A page names its target in a canonical link or an immediate refresh.
     """
     url, host, path = F.col(url_col), host_of(F.col(url_col)), path_of(F.col(url_col))
     html = F.col(html_col)
     canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), _HREF, 1)
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), _TARGET, 1)
-    plain = F.concat(F.lit("http://"), F.regexp_replace(host, r"^(www|m)\.", ""), path)
-    targets = F.array(_absolute(canonical, host, path), _absolute(refresh, host, path), plain)
+    targets = F.array(_absolute(canonical, host, path), _absolute(refresh, host, path))
     return pages.where(host != "").select(url.alias("url"), F.explode(targets).alias("target")).where("target <> ''")
 
 

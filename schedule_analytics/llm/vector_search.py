@@ -34,9 +34,10 @@ def _tiles(rows: DataFrame, n_tiles: Column) -> DataFrame:
     return packed.select("dim", "tile", F.col("rows.id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
 
 
-def _matrix(values: pa.ListScalar, dim: int) -> np.ndarray:
-    """floor(SCALE * x) of the tile's components, a row per vector."""
-    return np.floor(values.values.to_numpy(zero_copy_only=False).astype(np.float64) * SCALE).reshape(-1, dim)
+def _matrix(values: pa.ListScalar, count: int) -> np.ndarray:
+    """floor(SCALE * x) of the tile's components, a row for each of ``count`` vectors."""
+    numbers = values.values.to_numpy(zero_copy_only=False).astype(np.float64)
+    return np.floor(numbers * SCALE).reshape(count, len(numbers) // count)
 
 
 def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -91,16 +92,14 @@ def top_k(
         "dim", F.col("tile").cast("int").alias("query_tile"), F.col("ids").alias("query_ids"),
         F.col("vectors").alias("query_vectors"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"),
     )
-    pairs = right.join(left, ["dim", "query_tile", "part"]).select(
-        "dim", "query_ids", "query_vectors", "ids", "vectors"
-    )
+    pairs = right.join(left, ["dim", "query_tile", "part"]).select("query_ids", "query_vectors", "ids", "vectors")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[tuple[int, int]]] = {}
         for batch in batches:
-            for dim, query_ids, query_vectors, ids, vectors in zip(*batch.columns):
+            for query_ids, query_vectors, ids, vectors in zip(*batch.columns):
                 mine, theirs = (np.array(x.values.to_numpy()) for x in (query_ids, ids))
-                scores = _products(_matrix(query_vectors, dim.as_py()), _matrix(vectors, dim.as_py()))
+                scores = _products(_matrix(query_vectors, len(mine)), _matrix(vectors, len(theirs)))
                 # One more than k, since the query itself may be among them.
                 line, place = _best(scores, theirs, k + np.bincount(np.searchsorted(theirs, theirs)).max())
                 apart = mine[line] != theirs[place]
