@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import codecs
 import re
+import string
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -29,6 +31,7 @@ SPACE = "▁"
 WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 BLOCK_CHARS = 4_000_000
 CACHED_WORDS = 300_000
+ENDS = string.punctuation
 
 
 def _each_byte_replaced(error: UnicodeError) -> tuple[str, int]:
@@ -68,6 +71,7 @@ class PieceTable:
                 self.bytes_of.append(name.replace(SPACE, " ").encode())
         if any("\n" in piece or SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("a piece of this model reaches across words")
+        self.pairs = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.spaced = {i for piece, i in self.ids.items() if piece[0] == SPACE}
         self.rank = {piece: -scores[i] for piece, i in self.ids.items()}
         # Pieces of equal score merge by place, which no check of neighbours can see.
@@ -160,15 +164,20 @@ class Encoder:
 
     def __init__(self, table: PieceTable):
         self.table = table
-        self.known = WordCache(CACHED_WORDS)
+        self.known = WordCache(CACHED_WORDS, self.encode_word)
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a word; punctuation behind it is looked up apart where no piece can hold both."""
+        stem = word.rstrip(ENDS)
+        if 0 < len(stem) < len(word) and word[len(stem) - 1 : len(stem) + 1] not in self.table.pairs:
+            return self.known.look_up(stem) + self.known.look_up(word[len(stem) :])
+        return array("I", self.table.encode_word(word)).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the end id last."""
         marked = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        encode = self.table.encode_word
         self.known.make_room()
-        new = self.known.missing(marked)
-        self.known.words.update((w, np.array(encode(w), dtype="<u4").tobytes()) for w in new)
+        self.known.fill(marked)
         ids, end = self.known.words.__getitem__, self.table.end_id.to_bytes(4, "little")
         return [np.frombuffer(b"".join(map(ids, words)) + end, dtype="<u4") for words in marked]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -220,7 +221,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 _WORD_IDS: dict[str, WordCache] = {}
 CACHED_WORDS = 300_000
-_ENDS = ".,;:!?"
+_ENDS = string.punctuation.replace("'", "")
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level vocabularies write bytes that are no visible Latin-1 characters as characters from U+0100 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
@@ -230,8 +231,7 @@ _BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 def library_tokenizer(definition: str) -> Callable[[pa.Array], list[np.ndarray]]:
     """Encoder of a tokenizers-library definition (its JSON text) that drops white space between words.
 
-    Arrow finds the different words of a block; each new one is encoded once. Punctuation behind a
-    word of letters is a word of its own to such a tokenizer, and so is looked up apart.
+    Arrow finds the different words of a block; each new one is encoded once.
     """
     # Spark runs a task per core already; more threads would only take turns.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -240,45 +240,42 @@ def library_tokenizer(definition: str) -> Callable[[pa.Array], list[np.ndarray]]
     library = Tokenizer.from_str(definition)
     library.encode_special_tokens = True
     model = library.model
-    cache = _WORD_IDS.setdefault(definition, WordCache(CACHED_WORDS))
-
-    def packed(word: str) -> bytes:
-        """Ids of a word of Western letters, to which only lower case applies before the merges."""
-        word = word.lower()
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
-        return array("I", [t.id for t in model.tokenize(word)]).tobytes()
-
-    def learn(words: set[str]) -> None:
-        # In lower case, the letter U+0130 ends in a mark, which joins the punctuation behind it.
-        split = {
-            w: (s, w[len(s) :]) for w in words if (s := w.rstrip(_ENDS)) != w and s.isalpha() and s[-1] != "\u0130"
-        }
-        new = cache.missing([words.difference(split), *split.values()])
-        others = [w for w in new if not _LETTERS.fullmatch(w)]
-        known = cache.words
-        known.update((w, packed(w)) for w in new.difference(others))
-        for start in range(0, len(others), 1000):
-            some = others[start : start + 1000]
-            encoded = library.encode_batch_fast(some, add_special_tokens=False)
-            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
-        known.update((w, known[a] + known[b]) for w, (a, b) in split.items())
+
+    def encode_word(word: str) -> bytes:
+        """Ids of a word; letters and the punctuation behind them are looked up apart."""
+        plain = _LETTERS.match(word)
+        stem = plain[0] if plain else ""
+        if stem == word:
+            # Words of Western letters need no more than lower case before the merges.
+            word = word.lower()
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            return array("I", [t.id for t in model.tokenize(word)]).tobytes()
+        if stem and not word[len(stem) :].strip(_ENDS):
+            return cache.look_up(stem) + cache.look_up(word[len(stem) :])
+        return array("I", library.encode(word, add_special_tokens=False).ids).tobytes()
+
+    if definition not in _WORD_IDS:
+        _WORD_IDS[definition] = WordCache(CACHED_WORDS, encode_word)
+    cache = _WORD_IDS[definition]
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         found = split.flatten().dictionary_encode()
         words, places = found.dictionary.to_numpy(zero_copy_only=False), found.indices.to_numpy()
         cache.make_room()
-        new = cache.missing([words])
-        if new:
-            learn(new)
-        ids = [cache.words[w] for w in words]
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        ids = list(map(cache.words.get, words))
+        for i, known in enumerate(ids):
+            if known is None:
+                ids[i] = cache.look_up(words[i])
+        sizes = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids)) // 4
         # Every word's ids lie end to end once; the texts pick them from there.
-        first, laid = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), dtype="<u4")
+        first, laid = np.cumsum(sizes, dtype=np.int32) - sizes, np.frombuffer(b"".join(ids), dtype="<u4")
         used = sizes[places]
-        ends = np.cumsum(used)
-        tokens = laid[np.repeat(first[places] - ends + used, used) + np.arange(ends[-1] if len(ends) else 0)]
+        ends = np.cumsum(used, dtype=np.int32)
+        tokens = np.repeat(first[places] - ends + used, used)
+        tokens += np.arange(len(tokens), dtype=np.int32)
+        tokens = laid[tokens]
         bounds = np.concatenate(([0], ends))[np.cumsum(np.concatenate(([0], pc.list_value_length(split))))]
         return [tokens[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
 
