@@ -2,10 +2,9 @@
 
 Plan shape at scale:
 
-* choosing a day's page aggregates only narrow columns (agenda, date,
-  fetch time, ID); the partial aggregate absorbs an agenda that is polled
-  many times a day, and the page bodies are then fetched back with one join
-  on the page ID, which is evenly spread;
+* a day's page is chosen in one scan: the partial aggregate keeps one body
+  per agenda day, so an agenda that is polled many times a day is thinned
+  out before the shuffle;
 * each page is parsed once, by Python running per partition on Arrow
   batches; no shuffle is needed because pages are independent;
 * meeting IDs are assigned in two levels (counts per day and agenda, then a
@@ -74,16 +73,9 @@ def chosen_pages(
 ) -> DataFrame:
     """Per (agenda, page_date), the latest (or earliest) successful fetch by (fetched_at, page_id)."""
     ok = successful_fetches(_in_window(pages, start, end))
-    pick = F.max if latest else F.min
-    winners = ok.groupBy("agenda", "page_date").agg(
-        pick(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
-    )
-    bodies = ok.select("page_id", "html")
-    return (
-        winners.join(bodies, "page_id", "inner")
-        .dropDuplicates(["page_id"])
-        .select("agenda", "page_date", "page_id", "html")
-    )
+    pick = F.max_by if latest else F.min_by
+    page = pick(F.struct("page_id", "html"), F.struct("fetched_at", "page_id")).alias("page")
+    return ok.groupBy("agenda", "page_date").agg(page).select("agenda", "page_date", "page.*")
 
 
 def _record_rows(batches, container: str, fields: tuple[str, ...]):

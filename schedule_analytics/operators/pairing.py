@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,6 @@ def pair_cells(df: DataFrame, keys: list[str], row: list[str], rows_per_block: i
     )
 
 
-def meet(left: DataFrame, right: DataFrame):
-    """True for two rows in a cell that is theirs to compare."""
-    return (left["low"] == left["high"]) | (left["block"] != right["block"])
+def meet(block: Column, other_block: Column) -> Column:
+    """True for two rows of a cell (low, high) that is theirs to compare."""
+    return (F.col("low") == F.col("high")) | (block != other_block)

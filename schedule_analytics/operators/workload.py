@@ -195,6 +195,11 @@ def month_over_month_change(meetings: DataFrame, calendar: DataFrame) -> DataFra
     return filled.withColumn("previous_hours", previous).withColumn("change", F.col("hours") - F.col("previous_hours"))
 
 
+def place_words(location: Column | str) -> Column:
+    """The words of a location text after Unicode composition and lower-casing: equal for all spellings of a place."""
+    return F.regexp_extract_all(F.lower(composed(location)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+
+
 def standard_locations(meetings: DataFrame) -> DataFrame:
     """(location, meetings, standard_name): spellings of a place share the most frequent one as their name.
 
@@ -202,8 +207,7 @@ def standard_locations(meetings: DataFrame) -> DataFrame:
     composition and lower-casing; a text without words is a place of its own.
     """
     counts = meetings_by_location(meetings)
-    words = F.regexp_extract_all(F.lower(composed("location")), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
-    named = counts.withColumn("words", words)
+    named = counts.withColumn("words", place_words("location"))
     place = F.struct("words", F.when(F.size("words") == 0, F.col("location")).alias("text"))
     named = named.select("location", "meetings", F.to_json(place).alias("place"))
     best = F.min(F.struct((-F.col("meetings")).alias("order"), F.col("location").alias("name")))["name"]
