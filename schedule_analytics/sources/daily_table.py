@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,18 @@ class DailyHoursTable:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
+    def source(self, name: str) -> DailyHoursTable:
+        """The part of the table that one source of meetings maintains; ``current`` adds up all parts."""
+        return DailyHoursTable(self.spark, f"{self.root}/sources/{quote(name, safe='')}")
+
     def current(self) -> DataFrame:
+        parts = [self.source(unquote(n)) for n in file_names(self.spark, f"{self.root}/sources")]
+        if not parts:
+            return self._own()
+        rows = reduce(DataFrame.unionByName, [part.current() for part in parts], self._own())
+        return rows.groupBy("meeting_date").agg(F.sum("seconds").alias("seconds"), F.sum("meetings").alias("meetings"))
+
+    def _own(self) -> DataFrame:
         names = file_names(self.spark, self.log_path)
         if not names:
             return self.spark.createDataFrame([], DAILY_SCHEMA)
@@ -65,7 +78,7 @@ class DailyHoursTable:
                 raise ValueError("a batch to be added needs a key")
             return False
         version = len(file_names(self.spark, self.log_path)) + 1
-        cur = self.current().alias("c")
+        cur = self._own().alias("c")
         new = batch.groupBy("meeting_date").agg(
             F.sum("seconds").alias("seconds"), F.sum("meetings").alias("meetings")
         ).alias("b")

@@ -34,8 +34,16 @@ def daily_totals_stream(meetings: DataFrame) -> DataFrame:
 
 
 def start_daily_hours(
-    meetings: DataFrame, table: DailyHoursTable, checkpoint: str, available_now: bool = True
+    meetings: DataFrame, table: DailyHoursTable, checkpoint: str, available_now: bool = True, source: str | None = None
 ) -> StreamingQuery:
+    """Keep the totals of a stream in ``table``.
+
+    Streams over different meetings that share a table need a ``source`` name each: a
+    stream sets the totals of its own source, and readers see the sum of all.
+    """
+    if source is not None:
+        table = table.source(source)
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, mode="replace")
 

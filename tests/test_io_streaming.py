@@ -11,6 +11,7 @@ from schedule_analytics.operators import workload
 from schedule_analytics.sources.calendar_store import CalendarStore
 from schedule_analytics.sources.csv_marts import read_csv, write_csv
 from schedule_analytics.sources.daily_table import DailyHoursTable
+from schedule_analytics.sources.meeting_store import OverlappingLoad
 from schedule_analytics.sources.tables import read_agenda_pages, read_meetings, stream_path
 from schedule_analytics.streaming import daily_hours, page_ingest
 
@@ -47,6 +48,37 @@ def test_calendar_load_skips_stored_days_and_rejects_conflicts(spark, scratch):
         CalendarStore(spark, f"{scratch}/cal2").load(conflicting)
 
 
+def test_one_of_two_overlapping_calendar_loads_fails(spark, scratch, monkeypatch):
+    feed = spark.createDataFrame(feed_rows(), schemas.CALENDAR_FEED)
+    first, second = CalendarStore(spark, f"{scratch}/cal"), CalendarStore(spark, f"{scratch}/cal")
+    find_new = cal_ops.new_calendar_days
+
+    def load_between(batch, stored):
+        monkeypatch.setattr(cal_ops, "new_calendar_days", find_new)
+        assert second.load(feed.limit(4)) == 4
+        return find_new(batch, stored)
+
+    monkeypatch.setattr(cal_ops, "new_calendar_days", load_between)
+    with pytest.raises(OverlappingLoad):
+        first.load(feed)
+    assert first.read().count() == 4
+    assert first.load(feed) == 6
+    assert first.read().select("meeting_date").distinct().count() == first.read().count() == 10
+
+
+def test_streams_of_two_sources_add_up(spark, scratch):
+    """Two offices' meetings on the same day, made up for the test."""
+    day = dt.datetime(2024, 1, 1)
+    table = DailyHoursTable(spark, f"{scratch}/t")
+    for i, office in enumerate(["north", "south/west"]):
+        rows = [(i, day, day + dt.timedelta(hours=i + 1), None, None)]
+        spark.createDataFrame(rows, schemas.MEETINGS).write.parquet(f"{scratch}/{i}")
+        for attempt in range(2):
+            stream = daily_hours.meeting_stream(spark, f"{scratch}/{i}")
+            daily_hours.start_daily_hours(stream, table, f"{scratch}/c{i}{attempt}", source=office).awaitTermination()
+    assert [tuple(r) for r in table.current().collect()] == [(day.date(), 3 * 3600, 2)]
+
+
 def test_daily_table_merge_is_idempotent(spark, scratch):
     table = DailyHoursTable(spark, f"{scratch}/daily")
     batch = spark.createDataFrame([(dt.date(2024, 1, 1), 3600, 1)], "meeting_date date, seconds bigint, meetings bigint")

@@ -45,6 +45,20 @@ def test_every_mart_is_written_and_described(spark, tables):
     assert sizes == {mart: report[key].rows for key in report for mart in [key[0]]}
 
 
+def test_daily_refresh_adds_new_pages_to_the_marts(spark, tables):
+    """One page made up for the day after the latest stored meeting, and one for an earlier day."""
+    item = (
+        '<li class="item-compromisso"><span class="compromisso-inicio">10h00</span><span class="compromisso-fim">'
+        '11h00</span><span class="compromisso-titulo">new</span><span class="compromisso-local">new place</span></li>'
+    )
+    days = [dt.date(2024, 1, 10), dt.date(2024, 1, 8)]
+    pages = [(i, "a", day, "u", dt.datetime(2024, 2, 1), 200, item) for i, day in enumerate(days)]
+    spark.createDataFrame(pages, schemas.AGENDA_PAGES).write.parquet(f"{tables}/agenda_pages.parquet")
+    sizes = {r.mart: r.rows for r in refresh_jobs.daily_refresh_job(spark, tables).collect()}
+    assert set(sizes) == set(marts.MART_NAMES)
+    assert sizes["similarity_map"] == 7 and sizes["meetings_by_location"] == 5 and sizes["calendar_with_hours"] == 10
+
+
 def test_rows_are_published_in_key_order(spark, tables):
     rows = refresh_jobs.key_order_job(spark, tables).collect()
     keys = {}

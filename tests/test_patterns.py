@@ -194,3 +194,26 @@ def test_a_days_page_is_its_latest_one_with_a_body_read_once(spark, scratch):
     assert [tuple(r) for r in chosen.collect()] == [("a", DAY, 2, "new")]
     assert [tuple(r) for r in pages.chosen_pages(table, latest=False).collect()] == [("a", DAY, 1, "old")]
     assert chosen._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+ITEM = (
+    '<li class="item-compromisso"><span class="compromisso-inicio">{}</span><span class="compromisso-fim">{}</span>'
+    '<span class="compromisso-titulo">t</span><span class="compromisso-local">l</span></li>'
+)
+
+
+def test_counts_and_hours_of_chosen_pages(spark):
+    """Pages made up for the test: an older version, a bad clock, an incomplete item and an empty day."""
+    at = lambda hour: dt.datetime(2025, 1, 1, hour)
+    latest = ITEM.format("09h00", "10h30") + ITEM.format("11h00", "x") + '<li class="item-compromisso"></li>'
+    rows = [
+        (1, "a", DAY, at(1), 200, ITEM.format("08h00", "20h00")), (2, "a", DAY, at(2), 200, latest),
+        (3, "b", DAY, at(1), 200, "<p>none</p>"), (4, "c", DAY, at(1), 503, None),
+    ]
+    schema = "page_id long, agenda string, page_date date, fetched_at timestamp, http_status int, html string"
+    chosen = pages.chosen_pages(spark.createDataFrame(rows, schema))
+    classified = pages.classify_records(pages.html_records(chosen))
+    counts = pages.page_record_counts(chosen, classified).collect()
+    assert sorted(map(tuple, counts)) == [("a", DAY, 2, 3, 1), ("b", DAY, 3, 0, 0)]
+    hours = pages.agenda_daily_hours(chosen, pages.typed_meetings(classified)).collect()
+    assert sorted(map(tuple, hours)) == [("a", DAY, 1.5), ("b", DAY, 0.0)]
