@@ -3,6 +3,15 @@
 import corpus_pipeline
 
 
+def test_columns_of_the_input_may_have_any_name(spark):
+    """The extra columns are named like those that the language stage works with."""
+    rows = [(i, t, lang, "a", "x", 1.0) for i, (t, lang) in enumerate([("the dog", "en"), ("der Hund", "de"), ("a dog", None), ("", None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, lang_pred string, score double")
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.lang, r.lang_pred) for r in kept.collect()) == [(0, "en", "x"), (1, "de", "x"), (2, "en", "x")]
+
+
 def test_texts_without_any_label_stay(spark):
     texts = ["the dog", None, "", " 12 !?", "漢字", "der Hund"]
     rows = [(i, t, None, "a") for i, t in enumerate(texts)]
