@@ -30,8 +30,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     if not model.samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    found = found.select("doc_id", "lang_pred").distinct()
-    kept = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    found = found.select("doc_id", F.col("lang_pred").alias("__found")).distinct()
+    kept = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "__found"))
     return kept.select(*docs.columns)
 
 
