@@ -122,7 +122,9 @@ class PieceTable:
         dead = bytearray(len(text) // 8 + 1)
         pieces: list[str] = []
         at, last = 0, ""
-        piece = next(longest(text))[1]
+        # While every longest piece fits, one search yields them all.
+        matches = longest(text)
+        piece = greedy = next(matches)[1]
         while True:
             while piece:
                 end = at + len(piece)
@@ -135,14 +137,16 @@ class PieceTable:
                 pieces.append(piece)
                 if end == len(text):
                     return pieces
+                if piece is not greedy:
+                    matches = longest(text, end)
                 at, last = end, piece
-                piece = next(longest(text, at))[1]
+                piece = greedy = next(matches)[1]
             else:
                 dead[at >> 3] |= 1 << (at & 7)
                 tried = pieces.pop()
                 at -= len(tried)
                 last = pieces[-1] if pieces else ""
-                piece = shorter[tried]
+                piece, greedy = shorter[tried], None
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word; a character that is no piece becomes its bytes and joins with nothing."""
