@@ -120,7 +120,7 @@ def test_blocks_reach_aliases_but_not_allowed_ones(spark):
         (1, "https://A.com/spam/1", None, "com/spam/", "block"),
         (2, "http://a.com/spam/ok", canonical.format("/spam/1"), "com/spam/ok", "allow"),
         (3, "http://b.net/p?q=1#f", canonical.format("http://a.com/spam/1"), None, "block"),
-        (4, "http://c.net/", '<meta http-equiv="refresh" content="0; url=http://b.net/p">', None, "block"),
+        (4, "http://c.net/", '<meta http-equiv="refresh" content="0; url=http://b.net/p?q=1">', None, "block"),
         (5, "http://c.net/other", "", None, "allow"),
         (6, "https://sub.bad.org/xy", None, "bad.org/x", "block"),
         (7, "https://notbad.org/xy", None, "org/", "allow"),
