@@ -12,11 +12,11 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from schedule_analytics.llm.url_filter import host_of, path_of
 from schedule_analytics.session import fresh_folder, ship_package
@@ -83,6 +83,11 @@ def _is_junk(tag: str, attributes: str, in_content: bool) -> bool:
     return bool(words & _JUNK_NAMES) or "header" in words
 
 
+def _mark(text: str) -> int:
+    """Hash of a text as a signed 64-bit number."""
+    return xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 class Page:
     """Text pieces of a page in order, and the range of pieces below each element."""
 
@@ -150,13 +155,11 @@ class Page:
             return
         text = " ".join("".join(self.pieces[first:]).split())
         if text:
-            data = text.encode("utf-8", "replace")
-            self.subtrees.append((crc32(tag.encode() + data) << 31 ^ crc32(data, len(data)), first, len(self.pieces)))
+            self.subtrees.append((_mark(f"{tag} {text}"), first, len(self.pieces)))
 
     def fingerprint(self) -> int:
         """Tells apart pages of different content; copies of a page have the same."""
-        data = self.text(()).encode("utf-8", "replace")
-        return crc32(data) << 31 ^ crc32(data, 1)
+        return _mark(self.text(()))
 
     def text(self, templates) -> str:
         """The article's text if the page marks one, else all that is left, without these subtrees."""
@@ -204,14 +207,16 @@ def site_templates(
     # Mark 0 stands for the page itself, so one aggregation also counts the site's pages.
     marks = F.explode(F.array_append("subtrees", F.lit(0).cast("long"))).alias("mark")
     counts = parsed.select("site", "page", marks).distinct().groupBy("site", "mark").agg(F.count("*").alias("n"))
-    counts = counts.where(F.col("n") >= least_pages)
+    # Stored, so that the pages are parsed once for both the totals and the subtrees.
+    path = fresh_folder(pages.sparkSession, "site-templates")
+    counts.where(F.col("n") >= least_pages).write.parquet(f"{path}/counts")
+    counts = pages.sparkSession.read.parquet(f"{path}/counts")
     totals = counts.where("mark = 0").select("site", F.col("n").alias("pages"))
     common = counts.where("mark <> 0").join(totals, "site").where(F.col("n") >= F.col("pages") * least_share)
     # As a stored table the templates have a known size: few enough to send to all tasks, or else a join
     # that the runtime can split at a large site. The pages themselves then need not move.
-    path = fresh_folder(pages.sparkSession, "site-templates")
-    common.groupBy("site").agg(F.collect_list("mark").alias("templates")).write.parquet(path)
-    return pages.sparkSession.read.parquet(path)
+    common.groupBy("site").agg(F.collect_list("mark").alias("templates")).write.parquet(f"{path}/templates")
+    return pages.sparkSession.read.parquet(f"{path}/templates")
 
 
 def extract_text(
