@@ -16,7 +16,6 @@ from schedule_analytics.llm import bpe, exact_dedup, language, mixing, near_dedu
 from schedule_analytics.session import fresh_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
-SHARDS = 64
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -47,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """As many words as before, shared among the sources by weight; a row repeats as often as the mix takes it."""
-    return mixing.mix(docs, SOURCE_WEIGHTS, SHARDS)
+    return mixing.mix(docs, SOURCE_WEIGHTS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

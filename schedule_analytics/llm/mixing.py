@@ -24,6 +24,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 GREATEST_SHARE = 3.0
 BLOCK_WORDS = 1_000_000
 LEAST_BLOCKS = 1024
+# Shards where no number is given: of SHARD_WORDS each, and of fewer words while there are under FEW_SHARDS.
+SHARD_WORDS = 50_000_000
+LEAST_SHARD_WORDS = 250_000
+FEW_SHARDS = 64
 
 
 def target_words(sizes: Sequence[int], weights: Sequence[float], greatest: float = GREATEST_SHARE) -> list[float]:
@@ -52,6 +56,11 @@ def split_quotas(quotas: np.ndarray, shards: int, draw: np.random.Generator) ->
     yield from split_quotas(quotas - first, shards - half, draw)
 
 
+def shards_for(words: int) -> int:
+    """Number of shards that suits a mix of so many words."""
+    return max(1, min(FEW_SHARDS, words // LEAST_SHARD_WORDS), words // SHARD_WORDS)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """``sizes`` (id, source, size), ``sources`` (source, source_size, target, blocks), ``plan`` (source, block, copies)."""
@@ -59,6 +68,7 @@ class Mixture:
     sizes: DataFrame
     sources: DataFrame
     plan: DataFrame
+    shards: int
     seed: int
 
     def place(self, df: DataFrame, id_col: str, source_col: str) -> DataFrame:
@@ -81,7 +91,7 @@ def _block(id_col: str, blocks: Column, seed: int) -> Column:
 def plan_mixture(
     df: DataFrame,
     weights: Sequence[float],
-    shards: int,
+    shards: int | None = None,
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
@@ -101,6 +111,7 @@ def plan_mixture(
     sizes = spark.read.parquet(f"{folder}/sizes")
     totals = sizes.groupBy("source").agg(F.sum("size")).collect()
     totals = sorted(((r[0], int(r[1] or 0)) for r in totals), key=lambda r: (r[0] is None, r[0] or ""))
+    shards = shards or shards_for(sum(n for _, n in totals))
     targets = target_words([n for _, n in totals], [weights[i % len(weights)] for i in range(len(totals))])
     rows = [
         (i, name, size, target, max(LEAST_BLOCKS, size // BLOCK_WORDS))
@@ -153,7 +164,7 @@ def plan_mixture(
     plan = running.join(turns, ["number", "place"]).groupBy("number", "block")
     plan = plan.agg(F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("copies"))
     plan.join(sources, "number").select("source", "block", "copies").write.parquet(f"{folder}/plan")
-    return Mixture(sizes, sources, spark.read.parquet(f"{folder}/plan"), seed)
+    return Mixture(sizes, sources, spark.read.parquet(f"{folder}/plan"), shards, seed)
 
 
 def _fill(behind: pa.Table) -> pa.Table:
@@ -181,7 +192,7 @@ def words_in(text_col: str) -> Column:
 def mix(
     df: DataFrame,
     weights: Sequence[float],
-    shards: int,
+    shards: int | None = None,
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
@@ -189,10 +200,10 @@ def mix(
 ) -> DataFrame:
     """The mixed rows with the columns of ``df``, dealt to ``shards`` partitions in random order.
 
-    A row appears once for each time that the mix takes it, at most three times.
+    Without ``shards``, their number follows from the size of the mix. A row appears once for each time that the mix takes it, at most three times.
     """
     mixture = plan_mixture(df, weights, shards, id_col, source_col, text_col, seed)
     placed = mixture.place(df, id_col, source_col).withColumn("__copy", F.explode("__copies"))
     order = F.xxhash64(F.lit(seed + 1), id_col, "__copy.pass")
-    spread = placed.repartition(shards, F.col("__copy.shard")).sortWithinPartitions("__copy.shard", order)
+    spread = placed.repartitionById(mixture.shards, F.col("__copy.shard")).sortWithinPartitions(order)
     return spread.select(*[F.col(f"`{c}`") for c in df.columns])

@@ -208,6 +208,8 @@ def test_mixing_meets_its_targets(spark):
     targets = mixing.target_words([size[s] for s in order], [(5, 2, 1)[i % 3] for i in range(len(order))])
     assert [taken[s] for s in order] == pytest.approx(targets, rel=0.01, abs=5)
     assert mixing.mix(df.where("false"), (1,), 4).collect() == []
+    assert mixing.mix(df, (5, 2, 1)).rdd.getNumPartitions() == 1
+    assert [mixing.shards_for(n) for n in (0, 10**6, 10**9, 10**12)] == [1, 4, 64, 20_000]
 
 
 def test_long_document_does_not_keep_a_source_from_its_target(spark):
