@@ -1,4 +1,5 @@
 import datetime as dt
+import gc
 
 import pytest
 from pyspark.sql import functions as F
@@ -233,3 +234,14 @@ def test_repair_keeps_each_meeting_once(spark, scratch):
     store.replace(meetings, after=0)
     store.replace(kept, after=1)
     assert sorted(store.read().select("meeting_id").collect()) == [(3,), (3,), (9,)]
+
+
+def test_page_trees_are_freed_without_the_cycle_collector():
+    extract_records(PAGE, ITEM_CLASS, FIELD_CLASSES)
+    gc.collect()
+    gc.disable()
+    try:
+        extract_records(PAGE, ITEM_CLASS, FIELD_CLASSES)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
