@@ -1,6 +1,7 @@
 import datetime as dt
 import gc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,3 +246,13 @@ def test_page_trees_are_freed_without_the_cycle_collector():
         assert gc.collect() == 0
     finally:
         gc.enable()
+
+
+def test_pages_are_parsed_in_small_slices():
+    n = 2 * page_ops.PAGES_AT_ONCE + 1
+    pages = pa.RecordBatch.from_pydict(
+        {"page_id": list(range(n)), "agenda": ["ag"] * n, "page_date": [dt.date(2025, 1, 2)] * n, "html": [PAGE] * n}
+    )
+    parts = list(page_ops._record_rows([pages], ITEM_CLASS, FIELD_CLASSES))
+    assert len(parts) == 3
+    assert [i for part in parts for i in part["page_id"].to_pylist()] == [i for i in range(n) for _ in range(3)]
