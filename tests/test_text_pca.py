@@ -51,6 +51,23 @@ def test_repeated_rows_count_in_df(spark):
     assert terms.tfidf_rows().where(F.col("meeting_id") == 1).count() == 6
 
 
+def test_weights_do_not_shuffle_term_texts(spark):
+    titles = ["sala norte", "sala sul", "sala norte", "posse posse sul", "visita", None]
+    meetings = spark.createDataFrame([(i, None, None, t, None) for i, t in enumerate(titles)], schemas.MEETINGS)
+    distinct = text.distinct_titles(meetings)
+    found = []
+    for most_common in (1, 100_000):
+        weights = text.title_weights(distinct, [], len(titles), most_common)
+        assert "hashpartitioning(term" not in weights._jdf.queryExecution().executedPlan().toString()
+        rows = weights.join(distinct.select("id", "title"), "id").select("title", F.inline("weights")).collect()
+        found.append({(r.title, r.term): (round(r.weight, 12), r.own) for r in rows})
+    assert found[0] == found[1] and len(found[0]) == 12
+    raw = {"posse": 2 * (math.log(7 / 2) + 1), "sul": math.log(7 / 3) + 1, "once": math.log(7 / 2) + 1}
+    length = math.sqrt(raw["posse"] ** 2 + raw["sul"] ** 2 + 3 * raw["once"] ** 2)
+    assert found[0]["posse posse sul", "posse"] == (round(raw["posse"] / length, 12), True)
+    assert found[0]["posse posse sul", "sul"] == (round(raw["sul"] / length, 12), False)
+
+
 def test_any_number_of_stop_words(spark):
     """Stop words made up for the test, more than fit a small list."""
     stop = spark.range(150_000).select(F.concat(F.lit("w"), "id").alias("word"))
