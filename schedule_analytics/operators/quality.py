@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schedule_analytics.functions.clock import duration_seconds, seconds_to_hours
@@ -51,10 +51,9 @@ def without_repeats(meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
     Kept and removed rows together are exactly the input rows.
     """
     kept = meetings.groupBy(*SAME_MEETING).agg(F.min("meeting_id").alias("meeting_id"))
-    copies = meetings.groupBy("meeting_id", *SAME_MEETING).agg(F.count(F.lit(1)).alias("copies"))
-    stays = kept.select(F.struct(*SAME_MEETING).alias("same"), F.col("meeting_id").alias("kept_id"))
-    joined = copies.join(stays, F.struct(*SAME_MEETING).eqNullSafe(F.col("same"))).drop("same")
-    gone = F.col("copies") - F.when(F.col("meeting_id") == F.col("kept_id"), 1).otherwise(0)
-    removed = joined.withColumn("copies", gone).where("copies > 0")
-    removed = removed.select("meeting_id", *SAME_MEETING, "kept_id", F.explode(F.sequence(F.lit(1), "copies")).alias("n"))
-    return kept.select("meeting_id", *SAME_MEETING), removed.drop("n")
+    # One pass over the rows shows the removed ones, so nothing is joined back to them.
+    same = Window.partitionBy(*SAME_MEETING).orderBy("meeting_id")
+    placed = meetings.select(
+        "meeting_id", *SAME_MEETING, F.first("meeting_id").over(same).alias("kept_id"), F.row_number().over(same).alias("place")
+    )
+    return kept.select("meeting_id", *SAME_MEETING), placed.where("place > 1").drop("place")

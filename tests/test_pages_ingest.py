@@ -256,3 +256,12 @@ def test_pages_are_parsed_in_small_slices():
     parts = list(page_ops._record_rows([pages], ITEM_CLASS, FIELD_CLASSES))
     assert len(parts) == 3
     assert [i for part in parts for i in part["page_id"].to_pylist()] == [i for i in range(n) for _ in range(3)]
+
+
+def test_removed_meetings_are_found_in_one_shuffle(spark):
+    day = dt.datetime(2025, 1, 2, 9)
+    rows = [(i, day, day, title, None) for i, title in ((3, "a"), (1, "a"), (1, "a"), (2, None), (4, None), (5, "b"))]
+    kept, removed = quality.without_repeats(spark.createDataFrame(rows, schemas.MEETINGS))
+    assert removed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.meeting_id for r in kept.collect()) == [1, 2, 5]
+    assert sorted((r.meeting_id, r.kept_id) for r in removed.collect()) == [(1, 1), (3, 1), (4, 2)]
