@@ -265,3 +265,15 @@ def test_removed_meetings_are_found_in_one_shuffle(spark):
     assert removed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(r.meeting_id for r in kept.collect()) == [1, 2, 5]
     assert sorted((r.meeting_id, r.kept_id) for r in removed.collect()) == [(1, 1), (3, 1), (4, 2)]
+
+
+def test_a_page_that_is_first_and_latest_is_parsed_once(spark, monkeypatch):
+    parsed, parse = [], page_ops.html_records
+    monkeypatch.setattr(page_ops, "html_records", lambda pages: parsed.append(pages.count()) or parse(pages))
+    one, two = dt.date(2025, 1, 2), dt.date(2025, 1, 3)
+    late = dt.datetime(2025, 1, 9, tzinfo=dt.timezone.utc)
+    rows = [page_row(1, one, PAGE), page_row(3, two, PAGE), page_row(2, two, "<p></p>", fetched=late)]
+    first, latest = page_ops.first_and_latest_meetings(spark.createDataFrame(rows, schemas.AGENDA_PAGES))
+    assert parsed == [3]
+    assert sorted({r.page_id for r in first.collect()}) == [1, 3]
+    assert {r.page_id for r in latest.collect()} == {1}
