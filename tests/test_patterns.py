@@ -217,3 +217,20 @@ def test_counts_and_hours_of_chosen_pages(spark):
     assert sorted(map(tuple, counts)) == [("a", DAY, 2, 3, 1), ("b", DAY, 3, 0, 0)]
     hours = pages.agenda_daily_hours(chosen, pages.typed_meetings(classified)).collect()
     assert sorted(map(tuple, hours)) == [("a", DAY, 1.5), ("b", DAY, 0.0)]
+
+
+def test_overlaps_read_the_meetings_once(spark):
+    day, read = dt.date(2025, 1, 2), spark.sparkContext.accumulator(0)
+    at = [dt.datetime(2025, 1, 2, hour) for hour in (9, 10)]
+    meetings = spark.createDataFrame(
+        [(agenda, day, 1, *at, "Sala A") for agenda in ("a", "b")],
+        "agenda string, page_date date, pos int, begin_ts timestamp_ntz, end_ts timestamp_ntz, location string",
+    )
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert patterns.meeting_overlaps(meetings.mapInArrow(count, meetings.schema)).count() == 1
+    assert read.value == 2
