@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from schedule_analytics import schemas
 from schedule_analytics.operators import pca, text
 from schedule_analytics.plans.text_jobs import TitleTerms
+from schedule_analytics.session import cut_lineage
 
 STOP = ["a", "e", "o", "da", "de", "com"]
 
@@ -82,6 +83,34 @@ def test_pca_fails_when_it_does_not_settle(spark):
         pca.fit(pca.matrix_entries(terms.weights), len(rows), max_iter=1)
 
 
+@pytest.mark.parametrize("common_terms", [0, 3])
+def test_pca_finds_the_loadings_of_less_common_terms(spark, common_terms):
+    """Many tiles and few common terms give what the exact covariance of all terms gives."""
+    rng = np.random.default_rng(5)
+    titles = [" ".join(f"w{int(w)}" for w in rng.pareto(0.8, int(rng.integers(1, 6))) * 2) for _ in range(150)] + ["", None]
+    meetings = spark.createDataFrame([(i, None, None, t, None) for i, t in enumerate(titles)], schemas.MEETINGS)
+    terms = TitleTerms(meetings, [])
+    entries = pca.matrix_entries(terms.weights)
+    found = []
+    for options in ({}, {"tile_entries": 50, "common_terms": common_terms}):
+        model = pca.fit(entries, len(titles), **options)
+        rows = pca.coordinates(terms.titles, model).orderBy("id").collect()
+        found.append(np.array([(r.dim_0, r.dim_1) for r in rows]))
+    assert np.abs(found[0] - found[1]).max() <= 1e-7 * np.abs(found[0]).max()
+
+
+def test_cut_lineage_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = shuffled()
+    rows = cut_lineage(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    assert not shuffled() - before
+    assert rows.count() == 7
+
+
 def test_pca_matches_dense_svd(spark):
     words = ["reunião", "ministro", "defesa", "economia", "saúde", "visita", "cerimônia", "posse", "sala", "norte"]
     rng = np.random.default_rng(3)
