@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -111,6 +112,18 @@ def test_cut_lineage_leaves_no_shuffle_files(spark):
     assert rows.count() == 7
 
 
+def test_coordinates_leave_no_tables_of_the_fit(spark):
+    def stored():
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+    rows = [(i, None, None, f"sala {i % 7} norte{i % 5} sul{i % 3}", None) for i in range(40)]
+    terms = TitleTerms(spark.createDataFrame(rows, schemas.MEETINGS), [])
+    before = stored()
+    placed = terms.with_coordinates()
+    assert len(stored() - before) == 2, "only the common terms and the coordinates stay"
+    assert placed.where("dim_0 is not null").count() == 40
+
+
 def test_pca_matches_dense_svd(spark):
     words = ["reunião", "ministro", "defesa", "economia", "saúde", "visita", "cerimônia", "posse", "sala", "norte"]
     rng = np.random.default_rng(3)
