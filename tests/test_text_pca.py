@@ -70,6 +70,19 @@ def test_weights_do_not_shuffle_term_texts(spark):
     assert found[0]["posse posse sul", "sul"] == (round(raw["sul"] / length, 12), False)
 
 
+def test_weights_without_texts_sort_no_texts(spark):
+    titles = ["sala norte", "sala sul", "sala norte", "posse posse sul", "visita", None]
+    meetings = spark.createDataFrame([(i, None, None, t, None) for i, t in enumerate(titles)], schemas.MEETINGS)
+    distinct = text.distinct_titles(meetings)
+    weights = text.title_weights(distinct, [], len(titles), texts=False)
+    assert "SortAggregate" not in weights._jdf.queryExecution().executedPlan().toString()
+    found = []
+    for df in (weights, text.title_weights(distinct, [], len(titles))):
+        rows = df.select("id", F.inline("weights")).collect()
+        found.append(sorted((r.id, round(r.weight, 12), r.own) for r in rows))
+    assert found[0] == found[1] and len(found[0]) == 12
+
+
 def test_any_number_of_stop_words(spark):
     """Stop words made up for the test, more than fit a small list."""
     stop = spark.range(150_000).select(F.concat(F.lit("w"), "id").alias("word"))
