@@ -9,6 +9,7 @@ from schedule_analytics import schemas
 from schedule_analytics.operators import pca, text
 from schedule_analytics.plans.text_jobs import TitleTerms
 from schedule_analytics.session import cut_lineage
+from schedule_analytics.sources.csv_marts import write_csv
 
 STOP = ["a", "e", "o", "da", "de", "com"]
 
@@ -113,18 +114,34 @@ def test_pca_finds_the_loadings_of_less_common_terms(spark, common_terms):
     assert np.abs(found[0] - found[1]).max() <= 1e-7 * np.abs(found[0]).max()
 
 
-def test_cut_lineage_leaves_no_shuffle_files(spark):
-    def shuffled():
-        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
-        names = (files.apply(i).getName() for i in range(files.size()))
-        return {name for name in names if name.startswith("shuffle_")}
+def _shuffled(spark):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    names = (files.apply(i).getName() for i in range(files.size()))
+    return {name for name in names if name.startswith("shuffle_")}
+
 
-    before = shuffled()
+def test_cut_lineage_leaves_no_shuffle_files(spark):
+    before = _shuffled(spark)
     rows = cut_lineage(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
-    assert not shuffled() - before
+    assert not _shuffled(spark) - before
     assert rows.count() == 7
 
 
+def test_tiles_meet_their_state_without_a_shuffle(spark):
+    rows = [(i, None, None, f"sala {i % 7} norte{i % 5} sul{i % 3}", None) for i in range(40)]
+    terms = TitleTerms(spark.createDataFrame(rows, schemas.MEETINGS), [])
+    model = pca.fit(pca.matrix_entries(terms.weights), len(rows), tile_entries=50, common_terms=3)
+    ids = model.matrix.with_state(model.state, lambda tile, w, u, _: [{"tile": tile.number}], "tile bigint")
+    assert "Exchange" not in ids._jdf.queryExecution().executedPlan().toString()
+    assert ids.count() == model.matrix.tiles.count() > 1
+
+
+def test_written_marts_leave_no_shuffle_files(spark, scratch):
+    before = _shuffled(spark)
+    assert write_csv(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), f"{scratch}/m", [F.col("key")]) == 7
+    assert not _shuffled(spark) - before
+
+
 def test_coordinates_leave_no_tables_of_the_fit(spark):
     def stored():
         return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
