@@ -71,6 +71,18 @@ def test_weights_do_not_shuffle_term_texts(spark):
     assert found[0]["posse posse sul", "sul"] == (round(raw["sul"] / length, 12), False)
 
 
+def test_titles_that_share_half_an_id_keep_their_own_terms(spark):
+    """IDs made up for the test: the first halves are equal."""
+    titles = ["sala norte", "sala sul", "posse sul norte", None]
+    distinct = spark.createDataFrame([((7, i), t, 1) for i, t in enumerate(titles)], "id struct<a bigint, b bigint>, title string, copies bigint")
+    plain = distinct.withColumn("id", text.title_id("title"))
+    found = []
+    for df in (distinct, plain):
+        rows = text.title_weights(df, [], len(titles), most_common=1).join(df.select("id", "title"), "id")
+        found.append({(r.title, r.term): (round(r.weight, 12), r.own) for r in rows.select("title", F.inline("weights")).collect()})
+    assert found[0] == found[1] and len(found[0]) == 12
+
+
 def test_weights_without_texts_sort_no_texts(spark):
     titles = ["sala norte", "sala sul", "sala norte", "posse posse sul", "visita", None]
     meetings = spark.createDataFrame([(i, None, None, t, None) for i, t in enumerate(titles)], schemas.MEETINGS)
